@@ -86,13 +86,13 @@ def stale_runs(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5)
 
 
 def reset_candidates(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5,
-                     stale: bool = True, failed: bool = True) -> DataFrame:
-    """Stale and failed runs to send back to pending, with the reason."""
+                     stale: bool = False, failed: bool = False) -> DataFrame:
+    """Stale and/or failed runs to send back to pending, with the reason (none unless a flag is set)."""
     return L.reset_candidates(Tables(spark, data_dir).runs, now, minutes, stale, failed)
 
 
 def run_reset(spark: SparkSession, data_dir: str, events_path: str, now=AS_OF, minutes: int = 5,
-              stale: bool = True, failed: bool = True, dry_run: bool = False) -> DataFrame:
+              stale: bool = False, failed: bool = False, dry_run: bool = False) -> DataFrame:
     """The resume job: unless ``dry_run``, append a 'pending' status event per candidate."""
     t = Tables(spark, data_dir)
     candidates = L.reset_candidates(t.runs, now, minutes, stale, failed)
