@@ -16,8 +16,12 @@ def _scores(results: DataFrame) -> DataFrame:
 
 
 def release_decisions(results: DataFrame, events: DataFrame, threshold: float = ML_SCORE_THRESHOLD) -> DataFrame:
-    """One release decision per scored run from its score and its latest approval event."""
-    approvals = distinct_events(events).filter(F.col("kind") == "approval").groupBy("run_id").agg(
+    """One release decision per scored run from its score and its latest approval or refusal.
+
+    Approval events whose message is neither 'approved' nor 'rejected' are ignored.
+    """
+    decisive = (F.col("kind") == "approval") & F.col("message").isin("approved", "rejected")
+    approvals = distinct_events(events).filter(decisive).groupBy("run_id").agg(
         F.max_by("message", "seq").alias("_msg"))
     joined = _scores(results).join(approvals, "run_id", "left")
     approved = F.when(F.col("_msg") == "approved", F.lit(True)).when(F.col("_msg") == "rejected", F.lit(False))
