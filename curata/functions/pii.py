@@ -21,6 +21,25 @@ IPV4_PATTERN = r"(?<![0-9.])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?![0-9]|\.[0
 
 RECOGNIZERS = {"EMAIL": EMAIL_PATTERN, "IPV4": IPV4_PATTERN}
 
+# Cheap necessary conditions checked before each full pattern runs.
+PREFILTERS = {"EMAIL": "@", "IPV4": r"[0-9]\.[0-9]"}
+
+
+def _may_match(text: Column, entity: str) -> Column:
+    hint = PREFILTERS.get(entity)
+    if hint is None:
+        return F.lit(True)
+    if entity == "EMAIL":
+        return F.instr(text, hint) > 0
+    return F.regexp_like(text, F.lit(hint))
+
+
+def count_all(text: Column, entity: str, pattern: str | None = None) -> Column:
+    """Number of non-overlapping matches of a recognizer in ``text`` (0 for null)."""
+    pattern = pattern or RECOGNIZERS[entity]
+    return F.when(text.isNotNull() & _may_match(text, entity),
+                  F.size(F.regexp_extract_all(text, F.lit(pattern), 0))).otherwise(F.lit(0))
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """Array of ``struct(start int, value string)`` for every match of ``pattern`` in ``text``.
@@ -49,6 +68,8 @@ def _tagged(matches: Column, entity: str) -> Column:
 def find_entities(text: Column, recognizers: dict[str, str] | None = None) -> Column:
     """Array of ``struct(start, entity, value)`` over all recognizers, ordered by start."""
     recognizers = recognizers or RECOGNIZERS
-    parts = [_tagged(find_all(text, pattern), entity) for entity, pattern in recognizers.items()]
+    empty = F.array().cast("array<struct<start:int,value:string>>")
+    parts = [_tagged(F.when(_may_match(text, entity), find_all(text, pattern)).otherwise(empty), entity)
+             for entity, pattern in recognizers.items()]
     merged = parts[0] if len(parts) == 1 else F.concat(*parts)
     return F.array_sort(merged)

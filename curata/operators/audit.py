@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curata.functions import jsonline as J
 from curata.functions.numeric import is_finite, round_half_up, weighted_sum
-from curata.functions.pii import find_entities
+from curata.functions.pii import RECOGNIZERS, count_all, find_entities
 from curata.functions.text import is_unicode_blank
 from curata.operators.lineage import resolve_run_datasets
 from curata.operators.records import QA_FIELDS, parse_lines
@@ -48,8 +48,8 @@ def line_audit(qa_lines: DataFrame) -> DataFrame:
         # absent, null, not a string, or only Unicode white space
         return F.col(f"_{k}").isNull() | is_unicode_blank(F.col(f"_{k}"))
 
-    n_findings = sum((F.when(nonempty(k), F.size(find_entities(F.col(f"_{k}")))).otherwise(F.lit(0))
-                      for k in QA_FIELDS), F.lit(0))
+    n_findings = sum((F.when(nonempty(k), count_all(F.col(f"_{k}"), entity)).otherwise(F.lit(0))
+                      for k in QA_FIELDS for entity in RECOGNIZERS), F.lit(0))
     return with_fields.select(
         "line_id", "dataset_id", "blank", "is_object",
         sum((nonempty(k).cast("int") for k in QA_FIELDS), F.lit(0)).alias("fields"),

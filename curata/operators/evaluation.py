@@ -139,11 +139,12 @@ def generate_answers(run_samples_df: DataFrame) -> DataFrame:
     Ties go to the earliest sentence.  It does not depend on the run, so it is
     computed once per sample and joined back to the runs.
     """
-    per_sample = run_samples_df.select("sample_id", "question", "contexts").dropDuplicates(["sample_id"])
+    per_sample = run_samples_df.select("sample_id", "question", "contexts").dropDuplicates(["sample_id"]) \
+        .withColumn("_qw", words(F.col("question")))
     sents = F.flatten(F.transform(F.coalesce(F.col("contexts"), F.array().cast("array<string>")),
                                   lambda c: _sentences(c)))
     scored = F.transform(sents, lambda s, i: F.struct(
-        (-F.size(F.array_intersect(words(s), words(F.col("question"))))).alias("neg"), i.alias("pos"),
+        (-F.size(F.array_intersect(words(s), F.col("_qw")))).alias("neg"), i.alias("pos"),
         s.alias("text")))
     best = F.try_element_at(F.array_sort(scored), F.lit(1))
     answers = per_sample.select("sample_id", F.when(F.col("question").isNull(), F.lit(GENERATION_FAILED))

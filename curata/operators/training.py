@@ -47,28 +47,35 @@ def build_vocabulary(prompts: DataFrame) -> DataFrame:
     return ranked.select("token", (F.col("_k") + F.lit(UNKNOWN_ID)).alias("token_id"))
 
 
-def encode(prompts: DataFrame, vocabulary: DataFrame, key: list[str], max_len_col: str | None = None,
-           max_len: int = DEFAULT_MAX_LEN, mask_padding: bool = False) -> DataFrame:
-    """Token ids truncated and padded to the row's maximum length; labels copy the ids.
+def token_ids(prompts: DataFrame, vocabulary: DataFrame, key: str = "line_id",
+              max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """``(key, ids)``: each prompt's first ``max_len`` token ids, tokenised once per prompt.
 
-    Tokens beyond the maximum length are dropped before the vocabulary join, so
-    the join never sees more than ``max_len`` tokens per prompt.
+    Tokens beyond ``max_len`` are dropped before the vocabulary join, so the join
+    never sees more than ``max_len`` tokens per prompt.
     """
-    limit = F.col(max_len_col) if max_len_col else F.lit(int(max_len))
-    toks = prompts.select(*key, limit.alias("_max"), F.posexplode(whitespace_tokens(F.col("prompt")))
-                          .alias("pos", "token")).filter(F.col("pos") < F.col("_max"))
+    toks = prompts.select(key, F.posexplode(whitespace_tokens(F.col("prompt"))).alias("pos", "token")) \
+        .filter(F.col("pos") < F.lit(int(max_len)))
     ids = toks.join(vocabulary, "token", "left").select(
-        *key, "_max", "pos", F.coalesce(F.col("token_id"), F.lit(UNKNOWN_ID)).alias("token_id"))
-    grouped = ids.groupBy(*key, "_max").agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_t"))
-    base = prompts.select(*key, limit.alias("_max")).join(grouped, key + ["_max"], "left")
-    real = F.transform(F.coalesce(F.col("_t"), F.array()), lambda t: t["token_id"])
-    pad = F.array_repeat(F.lit(PAD_ID), (F.col("_max") - F.size(real)).cast("int"))
-    input_ids = F.concat(real, pad).cast("array<int>")
-    mask = F.concat(F.array_repeat(F.lit(1), F.size(real)),
-                    F.array_repeat(F.lit(0), (F.col("_max") - F.size(real)).cast("int"))).cast("array<int>")
-    labels = F.concat(real, F.array_repeat(F.lit(-100 if mask_padding else PAD_ID),
-                                           (F.col("_max") - F.size(real)).cast("int"))).cast("array<int>")
-    return base.select(*key, input_ids.alias("input_ids"), mask.alias("attention_mask"), labels.alias("labels"))
+        key, "pos", F.coalesce(F.col("token_id"), F.lit(UNKNOWN_ID)).alias("token_id"))
+    grouped = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_t"))
+    return prompts.select(key).join(grouped, key, "left").select(
+        key, F.transform(F.coalesce(F.col("_t"), F.array()), lambda t: t["token_id"]).cast("array<int>").alias("ids"))
+
+
+def pad_examples(pairs: DataFrame, ids: DataFrame, key: str = "line_id", max_len_col: str = "max_len",
+                 mask_padding: bool = False) -> DataFrame:
+    """Per pair: ids cut to the pair's maximum length and padded; labels copy the ids."""
+    joined = pairs.join(ids, key)
+    limit = F.col(max_len_col).cast("int")
+    real = F.slice(F.col("ids"), 1, limit)
+    fill = limit - F.size(real)
+    input_ids = F.concat(real, F.array_repeat(F.lit(PAD_ID), fill)).cast("array<int>")
+    mask = F.concat(F.array_repeat(F.lit(1), F.size(real)), F.array_repeat(F.lit(0), fill)).cast("array<int>")
+    labels = F.concat(real, F.array_repeat(F.lit(-100 if mask_padding else PAD_ID), fill)).cast("array<int>")
+    others = [c for c in pairs.columns if c not in (key, max_len_col, "prompt")]
+    return joined.select(*others, key, input_ids.alias("input_ids"), mask.alias("attention_mask"),
+                         labels.alias("labels"))
 
 
 def run_training_examples(runs: DataFrame, prompts: DataFrame, dataset_paths: DataFrame) -> DataFrame:

@@ -25,9 +25,14 @@ def encode_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter((F.col("role") == "train") & (F.col("verdict") == "ok")).select("run_id", "path")
     by_path = t.datasets.groupBy(F.col("file_path").alias("path")).agg(F.min("dataset_id").alias("dataset_id"))
     paths = resolved.join(by_path, "path").select("run_id", "dataset_id")
-    pairs = TR.run_training_examples(t.runs, prompts, paths)
-    vocab = TR.build_vocabulary(prompts.filter(F.col("prompt").isNotNull()))
-    return TR.encode(pairs, vocab, ["run_id", "line_id"], max_len_col="max_len")
+    pairs = TR.run_training_examples(t.runs, prompts, paths).drop("prompt")
+    used = prompts.filter(F.col("prompt").isNotNull()).join(pairs.select("line_id").distinct(), "line_id",
+                                                            "left_semi")
+    vocab = TR.build_vocabulary(used)
+    longest = t.runs.agg(F.max(F.coalesce(F.col("training_params.max_seq_length"),
+                                          F.lit(TR.DEFAULT_MAX_LEN)))).first()[0] or TR.DEFAULT_MAX_LEN
+    ids = TR.token_ids(used, vocab, "line_id", int(longest))
+    return TR.pad_examples(pairs, ids)
 
 
 def _samples(t: Tables) -> DataFrame:
