@@ -27,7 +27,7 @@ def run_bronze_ingest(spark: SparkSession, qa_lines: DataFrame, datasets: DataFr
     """Append the batch to Bronze (partitioned by source and batch), publish the table, and
     return rejected-line counts per source and batch."""
     layers.append_layer(M.bronze_records(qa_lines, datasets, now), bronze_path, ["source_id", "batch_id"])
-    layers.publish_table(spark, namespace, table, bronze_path)
+    layers.publish_table(spark, namespace, table, bronze_path, BRONZE, ["source_id", "batch_id"])
     return M.rejected_lines(qa_lines, datasets)
 
 

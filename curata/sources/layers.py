@@ -37,12 +37,21 @@ def write_new(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def publish_table(spark: SparkSession, namespace: str, table: str, path: str) -> str:
-    """Create the namespace if needed, then (re)point the named table at ``path``."""
+def publish_table(spark: SparkSession, namespace: str, table: str, path: str,
+                  schema: T.StructType | None = None, partition_by: list[str] | None = None) -> str:
+    """Create the namespace if needed, then (re)point the named table at ``path``.
+
+    With a schema the table keeps declared types (partition values stay strings);
+    partitioned tables then register the partitions found under ``path``.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     name = f"`{namespace}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    columns = f"({schema.toDDL()})" if schema is not None else ""
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} {columns} USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.sql(f"REFRESH TABLE {name}")
     return f"{namespace}.{table}"
 
