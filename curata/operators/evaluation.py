@@ -60,15 +60,25 @@ def generation_budget(prompts: DataFrame, max_pos: int = 512) -> DataFrame:
                          (F.col("tokens") > inp).alias("truncated"))
 
 
-def run_samples(runs: DataFrame, datasets: DataFrame, snapshots: DataFrame, samples: DataFrame,
-                task_types=("finetune", "eval_only")) -> DataFrame:
-    """(run_id, task_type, sample...) for each evaluated run and the samples of its resolved eval file."""
+def run_datasets(runs: DataFrame, datasets: DataFrame, snapshots: DataFrame,
+                 task_types=("finetune", "eval_only")) -> DataFrame:
+    """(run_id, task_type, dataset_id): each evaluated run with its resolved eval dataset."""
     chosen = runs.filter(F.col("task_type").isin(*task_types))
     resolved = resolve_run_datasets(chosen, datasets, snapshots) \
         .filter((F.col("role") == "eval") & (F.col("verdict") == "ok")).select("run_id", "path")
     by_path = datasets.groupBy(F.col("file_path").alias("path")).agg(F.min("dataset_id").alias("dataset_id"))
-    run_ds = resolved.join(by_path, "path").join(chosen.select("run_id", "task_type"), "run_id")
-    return run_ds.join(samples, "dataset_id").drop("path")
+    return resolved.join(by_path, "path").join(chosen.select("run_id", "task_type"), "run_id").drop("path")
+
+
+def run_samples(runs: DataFrame, datasets: DataFrame, snapshots: DataFrame, samples: DataFrame,
+                task_types=("finetune", "eval_only")) -> DataFrame:
+    """Narrow (run_id, task_type, dataset_id, sample_id) rows: the run-by-sample fan-out.
+
+    Sample text stays in ``samples``; per-sample work runs there once and is joined
+    back by key, so long contexts are never copied once per run.
+    """
+    run_ds = run_datasets(runs, datasets, snapshots, task_types)
+    return run_ds.join(samples.select("dataset_id", "sample_id"), "dataset_id")
 
 
 # ---------------------------------------------------------------- text helpers of the default judge
@@ -106,12 +116,21 @@ def average_precision(useful: Column) -> Column:
     return F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0))
 
 
+def relevancy(question_words: Column, answer_words: Column) -> Column:
+    """Cosine similarity of two word sets; 0 when either is empty."""
+    qn, an = F.size(question_words), F.size(answer_words)
+    return F.when((qn > 0) & (an > 0),
+                  F.size(F.array_intersect(question_words, answer_words)) / F.sqrt((qn * an).cast("double"))) \
+        .otherwise(F.lit(0.0))
+
+
 def judge_scores(pairs: DataFrame) -> DataFrame:
     """The four metrics for each ``(sample_id, answer)`` with its question, contexts and ground truth."""
     contexts = F.coalesce(F.col("contexts"), F.array().cast("array<string>"))
     ctx_words = F.transform(contexts, lambda c: words(c))
     evidence = F.array_distinct(F.flatten(ctx_words))
-    prepared = pairs.select("sample_id", "answer", "question", ctx_words.alias("_cw"), evidence.alias("_ev"),
+    keys = [c for c in pairs.columns if c not in ("question", "contexts", "ground_truth")]
+    prepared = pairs.select(*keys, "question", ctx_words.alias("_cw"), evidence.alias("_ev"),
                             statements(F.col("answer")).alias("_as"), statements(F.col("ground_truth")).alias("_gs"),
                             words(F.col("question")).alias("_qw"), words(F.col("answer")).alias("_aw"))
     qn, an = F.size("_qw"), F.size("_aw")
@@ -120,7 +139,7 @@ def judge_scores(pairs: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
     useful = F.transform("_cw", lambda cw: F.exists("_gs", lambda s: supported(s, cw)))
     return prepared.select(
-        "sample_id", "answer",
+        *keys,
         share_supported(F.col("_as"), F.col("_ev")).alias("faithfulness"),
         relevancy.alias("answer_relevancy"),
         average_precision(useful).alias("context_precision"),
@@ -133,24 +152,29 @@ def _sentences(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, r"(?<=[.!?])\s+|\n"), lambda s: F.trim(s)), lambda s: s != "")
 
 
-def generate_answers(run_samples_df: DataFrame) -> DataFrame:
-    """Default extractive model: the context sentence sharing most words with the question.
-
-    Ties go to the earliest sentence.  It does not depend on the run, so it is
-    computed once per sample and joined back to the runs.
-    """
-    per_sample = run_samples_df.select("sample_id", "question", "contexts").dropDuplicates(["sample_id"]) \
-        .withColumn("_qw", words(F.col("question")))
-    sents = F.flatten(F.transform(F.coalesce(F.col("contexts"), F.array().cast("array<string>")),
-                                  lambda c: _sentences(c)))
+def extractive_answer(question: Column, question_words: Column, contexts: Column) -> Column:
+    """The context sentence sharing most words with the question, earliest on ties;
+    the failure marker without a question, '' without any sentence."""
+    sents = F.flatten(F.transform(F.coalesce(contexts, F.array().cast("array<string>")), lambda c: _sentences(c)))
     scored = F.transform(sents, lambda s, i: F.struct(
-        (-F.size(F.array_intersect(words(s), F.col("_qw")))).alias("neg"), i.alias("pos"),
-        s.alias("text")))
+        (-F.size(F.array_intersect(words(s), question_words))).alias("neg"), i.alias("pos"), s.alias("text")))
     best = F.try_element_at(F.array_sort(scored), F.lit(1))
-    answers = per_sample.select("sample_id", F.when(F.col("question").isNull(), F.lit(GENERATION_FAILED))
-                                .otherwise(F.coalesce(best["text"], F.lit(""))).alias("generated_answer"))
-    return run_samples_df.filter(F.col("task_type") == "finetune").select("run_id", "sample_id") \
-        .join(answers, "sample_id")
+    return F.when(question.isNull(), F.lit(GENERATION_FAILED)).otherwise(F.coalesce(best["text"], F.lit("")))
+
+
+def extractive_answers(samples: DataFrame) -> DataFrame:
+    """Default extractive model per sample."""
+    with_qw = samples.select("sample_id", "question", "contexts", words(F.col("question")).alias("_qw"))
+    return with_qw.select("sample_id", extractive_answer(F.col("question"), F.col("_qw"), F.col("contexts"))
+                          .alias("generated_answer"))
+
+
+def generate_answers(run_samples_df: DataFrame, samples: DataFrame) -> DataFrame:
+    """Generated answer per finetune run and sample; the default model does not depend on the
+    run, so it runs once per sample that any finetune run evaluates."""
+    ft = run_samples_df.filter(F.col("task_type") == "finetune").select("run_id", "sample_id")
+    needed = samples.join(ft.select("sample_id").distinct(), "sample_id", "left_semi")
+    return ft.join(extractive_answers(needed), "sample_id").select("run_id", "sample_id", "generated_answer")
 
 
 def generate_with(prompts: DataFrame, model_factory: Callable, key: list[str]) -> DataFrame:
@@ -178,16 +202,56 @@ def generate_with(prompts: DataFrame, model_factory: Callable, key: list[str]) -
     return prompts.select(*key, "prompt").mapInPandas(run, schema)
 
 
-def substitute_answers(run_samples_df: DataFrame, generated: DataFrame) -> DataFrame:
+def substitute_answers(run_samples_df: DataFrame, generated: DataFrame, samples: DataFrame) -> DataFrame:
     """Finetune runs score their generated answer (the dataset's is kept aside); others keep the dataset's."""
-    joined = run_samples_df.join(generated, ["run_id", "sample_id"], "left")
+    joined = run_samples_df.join(generated, ["run_id", "sample_id"], "left") \
+        .join(samples.select("sample_id", "answer"), "sample_id")
     is_ft = F.col("task_type") == "finetune"
     return joined.select(
-        "run_id", "sample_id", "task_type", "dataset_id", "question", "contexts", "ground_truth",
+        "run_id", "sample_id", "task_type",
         F.when(is_ft, F.col("generated_answer")).otherwise(F.col("answer")).alias("answer"),
         F.when(is_ft, F.col("answer")).alias("original_answer"))
 
 
+def judged_run_samples(run_samples_df: DataFrame, samples: DataFrame) -> DataFrame:
+    """Default-judge scores per run and sample, computed once per sample.
+
+    Context precision and recall do not depend on the answer; faithfulness and
+    relevancy are computed in the same row for the dataset answer (eval-only runs)
+    and the generated answer (finetune runs).  The narrow run-by-sample rows then
+    pick their variant by key.
+    """
+    kinds = run_samples_df.groupBy("sample_id").agg(
+        F.max((F.col("task_type") == "finetune").cast("int")).alias("_ft"),
+        F.max((F.col("task_type") != "finetune").cast("int")).alias("_ds"))
+    needed = samples.join(kinds, "sample_id")
+    contexts = F.coalesce(F.col("contexts"), F.array().cast("array<string>"))
+    base = needed.select(
+        "sample_id", "_ft", "_ds", "answer", "question", "contexts",
+        F.transform(contexts, lambda c: words(c)).alias("_cw"),
+        statements(F.col("ground_truth")).alias("_gs"), words(F.col("question")).alias("_qw"))
+    base = base.withColumn("_ev", F.array_distinct(F.flatten("_cw"))) \
+        .withColumn("_gen", F.when(F.col("_ft") == 1, extractive_answer(F.col("question"), F.col("_qw"),
+                                                                        F.col("contexts"))))
+    useful = F.transform("_cw", lambda cw: F.exists("_gs", lambda s: supported(s, cw)))
+
+    def variant(answer: Column, generated: bool) -> Column:
+        return F.struct(F.lit(generated).alias("generated"),
+                        share_supported(statements(answer), F.col("_ev")).alias("faithfulness"),
+                        relevancy(F.col("_qw"), words(answer)).alias("answer_relevancy"))
+
+    scored = base.select(
+        "sample_id", average_precision(useful).alias("context_precision"),
+        share_supported(F.col("_gs"), F.col("_ev")).alias("context_recall"),
+        F.explode(F.filter(F.array(F.when(F.col("_ds") == 1, variant(F.col("answer"), False)),
+                                   F.when(F.col("_ft") == 1, variant(F.col("_gen"), True))),
+                           lambda v: v.isNotNull())).alias("v"))
+    scored = scored.select("sample_id", F.col("v.generated").alias("generated"), F.col("v.faithfulness"),
+                           F.col("v.answer_relevancy"), "context_precision", "context_recall")
+    picks = run_samples_df.select("run_id", "sample_id", (F.col("task_type") == "finetune").alias("generated"))
+    return picks.join(scored, ["sample_id", "generated"]).drop("generated")
+
+
 # ---------------------------------------------------------------- per-sample scores and run scores
 
 def selected_metrics(runs: DataFrame, qa_lines: DataFrame) -> DataFrame:

@@ -54,24 +54,20 @@ def _run_samples(t: Tables) -> DataFrame:
 
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One generated answer per evaluation sample of each finetune run."""
-    return E.generate_answers(_run_samples(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return E.generate_answers(_run_samples(t), _samples(t))
 
 
 def substitute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluated run and sample: the answer that is scored, the dataset's kept aside for finetune runs."""
-    rs = _run_samples(Tables(spark, data_dir))
-    return E.substitute_answers(rs, E.generate_answers(rs)).select(
-        "run_id", "sample_id", "task_type", "answer", "original_answer")
+    t = Tables(spark, data_dir)
+    rs, samples = _run_samples(t), _samples(t)
+    return E.substitute_answers(rs, E.generate_answers(rs, samples), samples)
 
 
 def _judged(t: Tables) -> DataFrame:
-    """Per evaluated run and sample, the four default-judge scores (scored once per distinct answer)."""
-    rs = _run_samples(t)
-    subst = E.substitute_answers(rs, E.generate_answers(rs))
-    pairs = subst.select("sample_id", "answer", "question", "contexts", "ground_truth") \
-        .dropDuplicates(["sample_id", "answer"])
-    scored = E.judge_scores(pairs)
-    return subst.select("run_id", "sample_id", "answer").join(scored, ["sample_id", "answer"])
+    """Per evaluated run and sample, the four default-judge scores."""
+    return E.judged_run_samples(_run_samples(t), _samples(t))
 
 
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
@@ -149,15 +145,15 @@ def run_evaluation_scoring(spark: SparkSession, data_dir: str, results_path: str
 def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per generated sample: question, model answer, ground truth and sanitised recorded scores."""
     t = Tables(spark, data_dir)
-    rs = _run_samples(t)
-    return E.inference_table(_samples(t), E.generate_answers(rs), t.sample_scores)
+    samples = _samples(t)
+    return E.inference_table(samples, E.generate_answers(_run_samples(t), samples), t.sample_scores)
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The whole evaluation job with the default model and judge: means, composite and verdict per run."""
     t = Tables(spark, data_dir)
-    judged = _judged(t)
-    scores = E.long_scores(judged, t.runs)
+    rs = _run_samples(t)
+    scores = E.long_scores(E.judged_run_samples(rs, _samples(t)), t.runs)
     out = E.evaluation_scoring(scores, threshold)
-    counts = judged.groupBy("run_id").agg(F.count(F.lit(1)).alias("samples"))
+    counts = rs.groupBy("run_id").agg(F.count(F.lit(1)).alias("samples"))
     return out.join(counts, "run_id")
