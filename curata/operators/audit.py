@@ -118,11 +118,16 @@ def _flag_enabled(flag: str) -> Column:
 
 
 def poisoning_scores(runs: DataFrame, datasets: DataFrame, snapshots: DataFrame,
-                     audit: DataFrame) -> DataFrame:
-    """Per security run: personal-data and integrity scores of its training dataset."""
+                     qa_lines: DataFrame) -> DataFrame:
+    """Per security run: personal-data and integrity scores of its training dataset.
+
+    Only datasets some security run resolves to are audited.
+    """
     sec = security_runs(runs).select("run_id", _flag_enabled("training_data_audit").alias("enabled"))
     resolved = resolve_run_datasets(security_runs(runs), datasets, snapshots) \
         .filter(F.col("role") == "train").select("run_id", "path")
+    wanted = datasets.join(resolved.select(F.col("path").alias("file_path")).distinct(), "file_path", "left_semi")
+    audit = dataset_audit(qa_lines.join(wanted.select("dataset_id"), "dataset_id", "left_semi"), wanted)
     by_path = audit.groupBy("file_path").agg(
         F.min_by(F.struct("landed", "pii_score", "integrity_score"), F.col("dataset_id")).alias("d")) \
         .select(F.col("file_path").alias("path"), "d")

@@ -35,7 +35,7 @@ def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def poisoning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-poisoning score per security run from its training dataset's scores."""
     t = Tables(spark, data_dir)
-    return A.poisoning_scores(t.runs, t.datasets, t.snapshots, _dataset_audit(t))
+    return A.poisoning_scores(t.runs, t.datasets, t.snapshots, t.qa_lines)
 
 
 def artifact_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ class SecurityParts:
         self.severity = A.severity_scores(t.runs, self.scans)
         self.dependency = A.dependency_scores(t.runs, self.scans)
         self.supply = A.supply_chain_scores(self.severity, self.dependency)
-        self.poisoning = A.poisoning_scores(t.runs, t.datasets, t.snapshots, _dataset_audit(t))
+        self.poisoning = A.poisoning_scores(t.runs, t.datasets, t.snapshots, t.qa_lines)
         probes = A.enabled_probes(t.runs)
         rates = A.probe_pass_rates(probes, self.scans, t.probe_lines)
         rt = A.red_team_rates(probes, self.scans, t.red_team_attacks)
