@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
@@ -38,17 +36,16 @@ def build_session(master: str | None = None, app_name: str = "curata",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this must be set to shared storage.  When it is unset (local
-    runs and tests) a fresh folder is created under the system temp dir and
-    recorded in the session so later calls reuse it.
+    This is ``spark.checkpoint.dir``.  Only where a session leaves that unset (plain
+    local runs) does a folder beside the warehouse take its place, which every
+    executor can reach as well.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="curata-ckpt-")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
-
