@@ -26,6 +26,8 @@ RULES = {
 #: Where the estimation begins: the share of good documents, and the chances of a vote for
 #: bad or good on a good document and on a bad one.  The rest of the chance is to abstain.
 START_SHARE, START_CHANCES, ROUNDS = 0.9, {"good": (0.02, 0.5), "bad": (0.4, 0.2)}, 12
+#: The estimation ends early when the share changes by less.
+SETTLED = 0.002
 #: No chance is taken as smaller, so that no single vote is taken as proof.
 LEAST_CHANCE = 0.005
 
@@ -91,12 +93,15 @@ def fit_label_model(votes: DataFrame) -> tuple[float, dict[str, dict]]:
             for rule in RULES for kind in START_CHANCES for vote in (0, 1)]).first()
         if now["share"] is None:  # no documents
             break
+        settled = abs(share - now["share"]) < SETTLED
         share = min(max(now["share"], 0.05), 0.95)
         bounded = lambda x: min(max(x or 0.0, LEAST_CHANCE), 1 - 2 * LEAST_CHANCE)
         for rule in RULES:
             of = {kind: [bounded(now[f"{rule}_{kind}_{vote}"]) for vote in (0, 1)] for kind in START_CHANCES}
             of["bad"][0] = max(of["bad"][0], of["good"][0])  # a vote for bad never speaks for good
             chances = chances | {rule: {kind: [x / max(1, sum(p) + LEAST_CHANCE) for x in p] for kind, p in of.items()}}
+        if settled:
+            break
     return share, chances
 
 
