@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, StringType
 
 #: Words that a worker remembers; twice as many while it changes from one set to the next.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 WORD_END = "</w>"
 
 
@@ -80,15 +81,21 @@ class WordBpe:
 
     def encode_chunk(self, chunk: bytes) -> bytes:
         """Ids of a text without ASCII white space, as little-endian 32-bit integers."""
-        ids: list[int] = []
-        for part in self.specials.split(chunk.decode()):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-                for word in self.word.findall(lower):
-                    ids += self.merge(word.encode())
-        return np.array(ids, "<u4").tobytes()
+        text = chunk.decode()
+        if self.special.keys().isdisjoint(parts := self.specials.split(text)):
+            lower = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+            words = self.word.findall(lower)
+            if words == [text]:
+                return self.merged(text)
+            # capitals and punctuation go, so that their words are merged once
+            return b"".join([self[word.encode()] if unicodedata.is_normalized("NFC", word) and word != text
+                             else self.merged(word) for word in words])
+        return b"".join([pack("<I", self.special[part]) if part in self.special else self.encode_chunk(part.encode())
+                         for part in parts])
+
+    def merged(self, word: str) -> bytes:
+        ids = self.merge(word.encode())
+        return pack(f"<{len(ids)}I", *ids)
 
     def __getitem__(self, chunk: bytes) -> bytes:
         found = self.recent.get(chunk)
