@@ -17,16 +17,17 @@ _OBJECT_SHAPE = f"(?s)^{JSON_SPACE_CLASS}*\\{{.*\\}}{JSON_SPACE_CLASS}*$"
 
 
 def parse(line: Column) -> Column:
-    """VARIANT of the line, or null when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """VARIANT of the line, or null when it is not exactly one JSON value.
 
+    ``try_parse_json`` ignores what follows a complete value.  Inside brackets a second
+    value or other text after the first one makes an invalid array or a longer one.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.variant_get(only, "$[1]", "variant").isNull(), F.variant_get(only, "$[0]", "variant"))
 
-def is_object(line: Column, parsed: Column) -> Column:
-    """True when the whole line is one JSON object.
 
-    ``try_parse_json`` accepts text after a complete value, so the line must also
-    start with '{' and end with '}' apart from JSON white space.
-    """
+def is_object(line: Column, parsed: Column) -> Column:
+    """True when the whole line is one JSON object.  parsed: the line's value from ``parse``."""
     return F.coalesce(parsed.isNotNull() & F.regexp_like(line, F.lit(_OBJECT_SHAPE)), F.lit(False))
 
 
@@ -54,13 +55,14 @@ def string_field(parsed: Column, key: str) -> Column:
                   F.variant_get(parsed, _path(key), "string"))
 
 
-def text_field(parsed: Column, key: str) -> Column:
-    """A string as is; another value as compact JSON text; absent or null as null."""
+def text_field(line: Column, parsed: Column, key: str) -> Column:
+    """A string as is; another value as compact JSON text, with its key order and digits as
+    written in ``line``; absent or null as null."""
     value = field(parsed, key)
     return (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
             .when(F.schema_of_variant(value) == F.lit("STRING"),
                   F.variant_get(parsed, _path(key), "string"))
-            .otherwise(F.to_json(value)))
+            .otherwise(F.get_json_object(line, _path(key))))
 
 
 def string_array_field(parsed: Column, key: str) -> Column:

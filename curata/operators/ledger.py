@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import is_empty, is_unicode_blank, strip_unicode
+from curata.functions import jsonline
 from curata.operators.ranking import global_positions, positions_within
 
 IN_PROGRESS = ["training", "evaluating", "security_scanning"]
@@ -107,10 +108,9 @@ def _ref_invalid(v: Column, key: str) -> Column:
 def validate_requests(requests: DataFrame, datasets: DataFrame) -> DataFrame:
     """Verdict per API request: the first failing submission check, else 'accepted'."""
     api = requests.filter(F.col("channel") == "api").select("request_id", "body")
-    parsed = api.withColumn("v", F.try_parse_json("body"))
+    parsed = api.withColumn("v", jsonline.parse(F.col("body")))
     v = F.col("v")
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & \
-        F.regexp_like(F.col("body"), F.lit(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"))
+    is_obj = jsonline.is_object(F.col("body"), v)
 
     invalid = F.lit(False)
     for name, (kind, rule) in REQUEST_FIELDS.items():
@@ -165,18 +165,17 @@ def validate_requests(requests: DataFrame, datasets: DataFrame) -> DataFrame:
     return checks.select("request_id", verdict.alias("verdict"))
 
 
-# Default experiment name of configuration files.
-DEFAULT_EXPERIMENT = "mlops-default"
+def expand_experiments(requests: DataFrame, default_name: str = "default") -> DataFrame:
+    """One planned run per model of each experiment configuration.
 
-
-def expand_experiments(requests: DataFrame) -> DataFrame:
-    """One planned run per model of each experiment configuration."""
+    default_name: the experiment of configurations that name none.
+    """
     cfg = requests.filter(F.col("channel") == "config").select(
         "request_id", F.try_parse_json("body").alias("v"))
     models = F.try_variant_get(F.col("v"), "$.models", "array<variant>")
     rows = cfg.filter(F.schema_of_variant("v").startswith("OBJECT") & models.isNotNull()).select(
         "request_id",
-        F.coalesce(F.try_variant_get(F.col("v"), "$.experiment_name", "string"), F.lit(DEFAULT_EXPERIMENT))
+        F.coalesce(F.try_variant_get(F.col("v"), "$.experiment_name", "string"), F.lit(default_name))
         .alias("experiment_name"),
         F.posexplode(models).alias("position", "m"))
     m = F.col("m")
@@ -234,14 +233,15 @@ def current_status(events: DataFrame) -> DataFrame:
 
 
 def status_aggregate(events: DataFrame) -> DataFrame:
-    is_status = (F.col("kind") == "status") & F.col("status").isNotNull()
+    """Current state from events without repeats; a null status in the last status event counts."""
+    is_status = F.col("kind") == "status"
     is_finish = is_status & F.col("status").isin(*FINISHED)
     is_update = F.col("kind").isin("status", "log", "error", "link")
     return events.groupBy("run_id").agg(
         F.max_by(F.col("status"), F.when(is_status, F.col("seq"))).alias("status"),
         F.max_by(F.col("ts"), F.when(is_finish, F.col("seq"))).alias("finished_at"),
         F.max_by(F.col("ts"), F.when(is_update, F.col("seq"))).alias("updated_at"),
-        F.count_distinct("seq").alias("events"),
+        F.count(F.lit(1)).alias("events"),
     )
 
 

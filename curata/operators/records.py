@@ -38,7 +38,7 @@ def with_string_fields(parsed: DataFrame, fields: list[str], suffix: str = "") -
 def with_text_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
     """Add each field as text: strings unchanged, other values as compact JSON, null when absent."""
     v = F.col("v")
-    return parsed.withColumns({k: F.when(F.col("is_object"), J.text_field(v, k)) for k in fields})
+    return parsed.withColumns({k: F.when(F.col("is_object"), J.text_field(F.col("line"), v, k)) for k in fields})
 
 
 def object_lines(lines: DataFrame) -> DataFrame:
