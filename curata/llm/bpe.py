@@ -116,10 +116,32 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+class ShortWordBpe(WordBpe):
+    """The same ids; scans the merges of a short word, which costs less than to keep a queue."""
+
+    SHORT, NEVER = 64, 1 << 62
+
+    def merge(self, word: bytes) -> list[int]:
+        if len(word) > self.SHORT:
+            return super().merge(word)
+        find, never = self.pairs.get, self.NEVER
+        ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+        due = [find(a << 32 | b, never) for a, b in zip(ids, ids[1:])]
+        while due and (best := min(due)) < never:
+            i = due.index(best)
+            ids[i:i + 2] = [best & 0xFFFFFFFF]
+            del due[i]
+            if i < len(due):
+                due[i] = find(ids[i] << 32 | ids[i + 1], never)
+            if i:
+                due[i - 1] = find(ids[i - 1] << 32 | ids[i], never)
+        return ids
+
+
 @cache
-def tokenizer(definition: str) -> WordBpe:
-    """One tokenizer for each worker process and file."""
-    return WordBpe(definition)
+def tokenizer(definition: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
+    """One tokenizer for each worker process, file and kind."""
+    return kind(definition)
 
 
 def load_definition(spark: SparkSession, path: str | None = None):

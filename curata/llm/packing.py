@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.bpe import load_definition, tokenizer
+from curata.llm.bpe import ShortWordBpe, load_definition, tokenizer
 from curata.llm.frames import rank_within, stored
 
 CAPACITY = 2048
@@ -31,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, definition, capacity: int = CAPACITY) -> Da
     separator as its only token.  Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
     """
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = tokenizer(definition.value)
+        bpe = tokenizer(definition.value, ShortWordBpe)
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
