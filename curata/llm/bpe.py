@@ -17,6 +17,8 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
@@ -116,26 +118,94 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class ShortWordBpe(WordBpe):
-    """The same ids; scans the merges of a short word, which costs less than to keep a queue."""
+class BatchBpe(WordBpe):
+    """The same ids; merges the distinct words of many texts side by side."""
 
-    SHORT, NEVER = 64, 1 << 62
+    #: Longer words, in bytes, are merged one by one with the queue.
+    LONG = 64
+    NEVER = 1 << 62
 
-    def merge(self, word: bytes) -> list[int]:
-        if len(word) > self.SHORT:
-            return super().merge(word)
-        find, never = self.pairs.get, self.NEVER
-        ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
-        due = [find(a << 32 | b, never) for a, b in zip(ids, ids[1:])]
-        while due and (best := min(due)) < never:
-            i = due.index(best)
-            ids[i:i + 2] = [best & 0xFFFFFFFF]
-            del due[i]
-            if i < len(due):
-                due[i] = find(ids[i] << 32 | ids[i + 1], never)
-            if i:
-                due[i - 1] = find(ids[i - 1] << 32 | ids[i], never)
-        return ids
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self.word_or_break = regex.compile(self.word.pattern + "|\n")
+        known = np.array(sorted(self.pairs.items()), np.int64)
+        self.known_pairs, self.known_merges = known[:, 0].copy(), known[:, 1].copy()
+        self.inner_ids, self.last_ids = np.array(self.inner, np.int64), np.array(self.last, np.int64)
+
+    def due(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair of symbols, NEVER where there is none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.known_pairs, pair), len(self.known_pairs) - 1)
+        return np.where(self.known_pairs[at] == pair, self.known_merges[at], self.NEVER)
+
+    def merge_all(self, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one word after the other, and how many each word has.
+
+        letters: the words' bytes in a row; sizes: bytes of each word.  Every pass makes one merge
+        in each word that still has one: that of lowest rank, the leftmost on ties.
+        """
+        word, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+        long = np.flatnonzero(sizes > self.LONG)
+        queued = [np.array(self.merge(letters[ends[w] - sizes[w]:ends[w]].tobytes()), np.int64) for w in long]
+        done = [(np.repeat(long, [len(ids) for ids in queued]), np.concatenate([*queued, np.zeros(0, np.int64)]))]
+        ids = self.inner_ids[letters]
+        ids[ends - 1] = self.last_ids[letters[ends - 1]]
+        due = np.append(self.due(ids[:-1], ids[1:]), self.NEVER)
+        due[ends - 1] = self.NEVER
+        short = np.repeat(sizes <= self.LONG, sizes)
+        word, ids, due = word[short], ids[short], due[short]
+        while len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(due, first), np.diff(first, append=len(ids)))
+            rest = least < self.NEVER
+            done.append((word[~rest], ids[~rest]))
+            at = np.flatnonzero(rest & (due == least))
+            at = at[np.diff(word[at], prepend=-1) != 0]
+            ids[at], due[at] = due[at] & 0xFFFFFFFF, self.NEVER
+            rest[at + 1] = False
+            at = np.cumsum(rest)[at] - 1
+            word, ids, due = word[rest], ids[rest], due[rest]
+            for left in (at, at - 1):
+                left = left[(left >= 0) & (left + 1 < len(ids))]
+                left = left[word[left] == word[left + 1]]
+                due[left] = self.due(ids[left], ids[left + 1])
+        word, ids = map(np.concatenate, zip(*done))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(sizes))
+
+    def encode_distinct(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks, one after the other, and how many each has; no chunk holds a line break."""
+        coded = pa.array(self.word_or_break.findall("\n".join(chunks) + "\n")).dictionary_encode()
+        words, code = coded.dictionary, coded.indices.to_numpy()
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
+        ids, many = self.merge_all(np.frombuffer(words.buffers()[2], np.uint8)[:bounds[-1]], np.diff(bounds))
+        ends = code == words.index("\n").as_py()
+        chunk = np.cumsum(ends)[~ends]
+        return (gathered(ids, many, code[~ends]),
+                np.bincount(chunk, many[code[~ends]], minlength=len(chunks))[:len(chunks)].astype(np.int64))
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """What ``encode`` gives for each text."""
+        special = {i: self.encode(text) for i, text in enumerate(texts) if text and self.specials.search(text)}
+        # a final sigma is lowered like any other
+        plain = ["" if i in special or not text else unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+                 for i, text in enumerate(texts)]
+        chunks = pc.ascii_split_whitespace(pa.array(plain, pa.string()))
+        coded = chunks.flatten().dictionary_encode()
+        if not len(coded):  # no texts
+            return []
+        code = coded.indices.to_numpy()
+        ids, many = self.encode_distinct(coded.dictionary.to_pylist())
+        out = gathered(ids.astype("<u4"), many, code)
+        cuts = np.append(0, np.cumsum(many[code]))[chunks.offsets.to_numpy()]
+        return [special.get(i, out[cuts[i]:cuts[i + 1]].tobytes()) for i in range(len(texts))]
+
+
+def gathered(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that ``chosen`` numbers, one after the other; sizes: length of each run."""
+    taken = sizes[chosen]
+    upto = np.cumsum(taken)
+    shift = (np.cumsum(sizes) - sizes)[chosen] - upto + taken
+    return values[np.arange(taken.sum()) + np.repeat(shift, taken)]
 
 
 @cache

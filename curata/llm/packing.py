@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.bpe import ShortWordBpe, load_definition, tokenizer
+from curata.llm.bpe import BatchBpe, load_definition, tokenizer
 from curata.llm.frames import rank_within, stored
 
 CAPACITY = 2048
 #: Follows each document's tokens.
 SEPARATOR = bytes(4)
+#: Characters that are tokenised together, and one text more.
+GROUP_CHARS = 8_000_000
 
 
 def cut_into_pieces(docs: DataFrame, definition, capacity: int = CAPACITY) -> DataFrame:
@@ -31,15 +33,16 @@ def cut_into_pieces(docs: DataFrame, definition, capacity: int = CAPACITY) -> Da
     separator as its only token.  Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
     """
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = tokenizer(definition.value, ShortWordBpe)
+        bpe = tokenizer(definition.value, BatchBpe)
         for part in parts:
-            rows = []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
-                ids = bpe.encode(text) + SEPARATOR
-                rows += [(doc_id, start // capacity, start, len(own) // 4, zlib.crc32(own))
-                         for start in range(0, len(ids) // 4, capacity)
-                         for own in [ids[4 * start:4 * (start + capacity)]]]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            for _, group in part.groupby(part["text"].str.len().fillna(0).cumsum() // GROUP_CHARS):
+                rows = []
+                for doc_id, encoded in zip(group["doc_id"], bpe.encode_all(group["text"].tolist())):
+                    ids = encoded + SEPARATOR
+                    rows += [(doc_id, start // capacity, start, len(own) // 4, zlib.crc32(own))
+                             for start in range(0, len(ids) // 4, capacity)
+                             for own in [ids[4 * start:4 * (start + capacity)]]]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

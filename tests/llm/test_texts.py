@@ -106,14 +106,16 @@ def test_bpe_equals_the_tokenizers_library(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = open(path, encoding="utf-8").read()
-    library, own, short = Tokenizer.from_file(path), bpe.WordBpe(definition), bpe.ShortWordBpe(definition)
+    library, own, batch = Tokenizer.from_file(path), bpe.WordBpe(definition), bpe.BatchBpe(definition)
     texts = [r.text for r in docs.select("text").collect()] + [
         "It's ΑΣ İstanbul <|endoftext|>a<|startoftext|>  ##Foo_bar don't'LL ＡＢ q \x1c\x85 z", "日本語 テスト🎉🎉", "ﬁ ½ ² Ⅷ ٣"]
     for text in texts:
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids
-        assert short.encode(text) == own.encode(text)
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
+    long = ["a" * 3000 + " " + "xyz" * 40 + " b", None, "", " \n"]
+    assert batch.encode_all(texts + long) == [own.encode(text) for text in texts + long]
+    assert batch.encode_all([]) == [] and batch.encode_all([None]) == [b""]
 
 
 def test_packing_fills_sequences_without_gaps(docs):
