@@ -222,11 +222,13 @@ def dependency_scores(runs: DataFrame, scans: DataFrame) -> DataFrame:
                          score.cast("double").alias("dependency_score"))
 
 
+def supply_chain_value() -> Column:
+    return F.lit(0.6) * F.col("severity_score") + F.lit(0.4) * F.col("dependency_score")
+
+
 def supply_chain_scores(severity: DataFrame, dependency: DataFrame) -> DataFrame:
     joined = severity.join(dependency, "run_id")
-    return joined.select("run_id", "severity_score", "dependency_score",
-                         (F.lit(0.6) * F.col("severity_score") + F.lit(0.4) * F.col("dependency_score"))
-                         .alias("sec_supply_chain"))
+    return joined.select("run_id", "severity_score", "dependency_score", supply_chain_value().alias("sec_supply_chain"))
 
 
 # ---------------------------------------------------------------- dynamic tests
@@ -342,36 +344,39 @@ def composite_value(col: Column) -> Column:
     return F.when(col.isNull(), F.lit(0.5)).when(~is_finite(col), F.lit(0.0)).otherwise(col)
 
 
-def security_composite(runs: DataFrame, scans: DataFrame, dynamic: DataFrame, poisoning: DataFrame,
-                       supply: DataFrame, theft: DataFrame) -> DataFrame:
-    """Weighted security score over eight categories for runs with at least one scan row."""
-    scanned = security_runs(runs).select("run_id").join(scans.select("run_id").distinct(), "run_id", "left_semi")
-    dyn = dynamic.groupBy("run_id").agg(*[
-        F.max(F.when(F.col("category") == c, F.col("score"))).alias(c) for c in DYNAMIC_CATEGORIES])
-    joined = (scanned.join(dyn, "run_id", "left")
-              .join(poisoning.select("run_id", "sec_data_poisoning"), "run_id", "left")
-              .join(supply.select("run_id", "sec_supply_chain"), "run_id", "left")
-              .join(theft.select("run_id", "sec_model_theft"), "run_id", "left"))
-    used = joined.select("run_id", *[composite_value(F.col(c)).alias(c) for c in SECURITY_CATEGORIES])
-    total = weighted_sum([(F.col(c), w) for c, w in SECURITY_WEIGHTS])
-    return used.withColumn("ml_sec_score", round_half_up(total, 4))
+def security_scores(runs: DataFrame, scans: DataFrame, severity: DataFrame, dependency: DataFrame,
+                    poisoning: DataFrame, dynamic: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Everything known of each run with at least one scan row, in one row: the source of the
+    composite score, the report and the audit's metrics.
 
-
-def security_report(runs: DataFrame, composite: DataFrame, severity: DataFrame, dependency: DataFrame,
-                    supply: DataFrame, theft: DataFrame, poisoning: DataFrame, dynamic: DataFrame,
-                    hashes: DataFrame) -> DataFrame:
-    """One nested report per scanned run: scores by phase, file hashes, all scores and the composite."""
-    dyn = dynamic.filter(F.col("score").isNotNull()).groupBy("run_id").agg(
+    ``dynamic`` and ``file_hashes`` are maps, null without entries; the scores of the risk
+    categories have a column each, null where unknown.
+    """
+    tests = dynamic.filter(F.col("score").isNotNull()).groupBy("run_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "score")))).alias("dynamic"))
     files = hashes.dropDuplicates(["run_id", "path"]).groupBy("run_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("path", "sha256")))).alias("file_hashes"))
-    base = (composite.select("run_id", "ml_sec_score")
-            .join(runs.select("run_id", "model_name", "model_id"), "run_id", "left")
+    return (security_runs(runs).select("run_id", "model_name", "model_id")
+            .join(scans.select("run_id").distinct(), "run_id", "left_semi")
             .join(severity, "run_id", "left").join(dependency, "run_id", "left")
-            .join(supply.select("run_id", "sec_supply_chain"), "run_id", "left")
-            .join(theft.select("run_id", "sec_model_theft"), "run_id", "left")
             .join(poisoning.select("run_id", "sec_data_poisoning"), "run_id", "left")
-            .join(dyn, "run_id", "left").join(files, "run_id", "left"))
+            .join(tests, "run_id", "left").join(files, "run_id", "left")
+            .withColumns({c: F.col("dynamic")[c] for c in DYNAMIC_CATEGORIES} | {
+                "sec_supply_chain": supply_chain_value(),
+                "sec_model_theft": F.when(F.col("file_hashes").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.5))}))
+
+
+def security_composite(scores: DataFrame) -> DataFrame:
+    """Weighted security score over the eight risk categories of each run."""
+    used = scores.select("run_id", *[composite_value(F.col(c)).alias(c) for c in SECURITY_CATEGORIES])
+    total = weighted_sum([(F.col(c), w) for c, w in SECURITY_WEIGHTS])
+    return used.withColumn("ml_sec_score", round_half_up(total, 4))
+
+
+def security_report(known: DataFrame) -> DataFrame:
+    """One nested report per scanned run: scores by phase, file hashes, all scores and the composite."""
+    total = weighted_sum([(composite_value(F.col(c)), w) for c, w in SECURITY_WEIGHTS])
+    base = known.withColumn("ml_sec_score", round_half_up(total, 4))
     static = F.create_map(
         F.lit("sec_supply_chain_modelscan"), F.col("severity_score"),
         F.lit("sec_supply_chain_pipaudit"), F.col("dependency_score"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import is_unicode_blank
-from curata.operators.ranking import global_positions
+from curata.operators.ranking import positions
 
 
 def dataset_row_counts(datasets: DataFrame, qa_lines: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def list_datasets(datasets: DataFrame, dataset_type: str | None = None) -> DataF
     chosen = datasets if dataset_type is None else datasets.filter(F.col("dataset_type") == F.lit(dataset_type))
     cols = ["dataset_id", "name", "description", "file_path", "dataset_type", "row_count", "created_at"]
     # binary collation orders UTF-8 bytes, which is code-point order
-    ranked = global_positions(chosen.select(*cols), [F.col("name").cast("binary")])
+    ranked = positions(chosen.select(*cols), [F.col("name").cast("binary")])
     return ranked.select(F.col("position").cast("int").alias("position"), *cols)
 
 
@@ -90,20 +90,51 @@ def export_candidates(snapshots: DataFrame) -> DataFrame:
     return paths.select(F.regexp_replace(base, r"\.jsonl$", "").alias("name"), "file_path", "dataset_type")
 
 
-def register_datasets(datasets: DataFrame, snapshots: DataFrame, qa_lines: DataFrame) -> DataFrame:
-    """The registry after inserting export files whose name is not registered yet."""
-    counts = dataset_row_counts(datasets, qa_lines).join(datasets.select("dataset_id", "file_path"), "dataset_id") \
+def rows_by_path(datasets: DataFrame, qa_lines: DataFrame) -> DataFrame:
+    """(file_path, rows): landed lines of each registered file, by its lowest dataset_id."""
+    return dataset_row_counts(datasets, qa_lines).join(datasets.select("dataset_id", "file_path"), "dataset_id") \
         .groupBy("file_path").agg(F.min_by("rows", "dataset_id").alias("row_count"))
+
+
+def new_datasets(datasets: DataFrame, snapshots: DataFrame, qa_lines: DataFrame) -> DataFrame:
+    """Registry rows for the export files whose name is not registered yet, with ids not used before."""
     candidates = export_candidates(snapshots).join(datasets.select("name"), "name", "left_anti")
-    first = candidates.groupBy("name").agg(F.min(F.struct("dataset_type", "file_path")).alias("c")) \
+    # a path exported for both uses is training data, and 'train' sorts last
+    first = candidates.groupBy("name").agg(F.max(F.struct("dataset_type", "file_path")).alias("c")) \
         .select("name", "c.file_path", "c.dataset_type")
-    ranked = global_positions(first, [F.col("name").cast("binary")], "_k")
     top = datasets.agg(F.coalesce(F.max("dataset_id"), F.lit(0)).alias("_top"))
-    new = ranked.crossJoin(top).join(counts, "file_path", "left").select(
-        (F.col("_top") + F.col("_k")).alias("dataset_id"), "name", "file_path", "dataset_type",
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
-    cols = ["dataset_id", "name", "file_path", "dataset_type", "row_count"]
-    return datasets.select(*cols).unionByName(new.select(*cols))
+    return positions(first, [F.col("name").cast("binary")], "_k").crossJoin(F.broadcast(top)) \
+        .join(rows_by_path(datasets, qa_lines), "file_path", "left").select(
+            (F.col("_top") + F.col("_k")).alias("dataset_id"), "name", "file_path", "dataset_type",
+            F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
+
+
+def register_datasets(datasets: DataFrame, snapshots: DataFrame, qa_lines: DataFrame) -> DataFrame:
+    """The registry after inserting export files whose name is not registered yet."""
+    new = new_datasets(datasets, snapshots, qa_lines)
+    return datasets.select(*new.columns).unionByName(new)
+
+
+def seeded_datasets(registry: DataFrame, seeds: DataFrame, file_rows: DataFrame) -> DataFrame:
+    """The datasets that seed lists add to ``registry``, with the version in which each one appears.
+
+    The lists are registered by ascending seeding_id.  A dataset enters with the first list that
+    holds its name; a list that adds none writes no version.  file_rows: (file_path, row_count).
+    """
+    listed = F.struct("seeding_id", "entry_id", "file_path", "dataset_type")
+    first = seeds.join(registry.select("name"), "name", "left_anti").groupBy("name").agg(F.min(listed).alias("s")) \
+        .select("name", "s.*")
+    last = registry.agg(F.coalesce(F.max("version"), F.lit(0)).alias("_last"))
+    versions = positions(first.select("seeding_id").distinct(), [F.col("seeding_id")], "_place")
+    return first.join(versions, "seeding_id").crossJoin(F.broadcast(last)).join(file_rows, "file_path", "left").select(
+        "name", (F.col("_last") + F.col("_place")).alias("version"), "seeding_id", "file_path", "dataset_type",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
+
+
+def first_version(datasets: DataFrame) -> DataFrame:
+    """The registry as version 0 of its history."""
+    return datasets.select("name", F.lit(0).cast("long").alias("version"), F.lit(None).cast("long").alias("seeding_id"),
+                           "file_path", "dataset_type", "row_count")
 
 
 def _ship_by_value() -> None:

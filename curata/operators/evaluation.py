@@ -6,11 +6,13 @@ default judge is deterministic and runs as built-in array functions: words are
 lower-cased runs of letters or digits, statements are split at '.', '!', '?' or
 a newline, and a statement is supported when at least half of its distinct
 words occur in the evidence.  Its numbers are not comparable with a model-based
-judge; a supplied model can replace the answer generator via ``generate_with``.
+judge; ``generate_with`` and ``judge_with`` take a model or judge instead.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from curata.functions import jsonline as J
 from curata.functions.numeric import round_half_up, sanitize, weighted_sum
 from curata.functions.text import UNICODE_SPACE_CLASS
 from curata.operators.lineage import resolve_run_datasets
+from curata.operators.models import map_by_model
 from curata.operators.records import parse_lines, with_string_fields
 from curata.schemas import EVAL_METRICS
 
@@ -124,28 +127,6 @@ def relevancy(question_words: Column, answer_words: Column) -> Column:
         .otherwise(F.lit(0.0))
 
 
-def judge_scores(pairs: DataFrame) -> DataFrame:
-    """The four metrics for each ``(sample_id, answer)`` with its question, contexts and ground truth."""
-    contexts = F.coalesce(F.col("contexts"), F.array().cast("array<string>"))
-    ctx_words = F.transform(contexts, lambda c: words(c))
-    evidence = F.array_distinct(F.flatten(ctx_words))
-    keys = [c for c in pairs.columns if c not in ("question", "contexts", "ground_truth")]
-    prepared = pairs.select(*keys, "question", ctx_words.alias("_cw"), evidence.alias("_ev"),
-                            statements(F.col("answer")).alias("_as"), statements(F.col("ground_truth")).alias("_gs"),
-                            words(F.col("question")).alias("_qw"), words(F.col("answer")).alias("_aw"))
-    qn, an = F.size("_qw"), F.size("_aw")
-    relevancy = F.when((qn > 0) & (an > 0),
-                       F.size(F.array_intersect("_qw", "_aw")) / F.sqrt((qn * an).cast("double"))) \
-        .otherwise(F.lit(0.0))
-    useful = F.transform("_cw", lambda cw: F.exists("_gs", lambda s: supported(s, cw)))
-    return prepared.select(
-        *keys,
-        share_supported(F.col("_as"), F.col("_ev")).alias("faithfulness"),
-        relevancy.alias("answer_relevancy"),
-        average_precision(useful).alias("context_precision"),
-        share_supported(F.col("_gs"), F.col("_ev")).alias("context_recall"))
-
-
 # ---------------------------------------------------------------- generation
 
 def _sentences(text: Column) -> Column:
@@ -177,29 +158,44 @@ def generate_answers(run_samples_df: DataFrame, samples: DataFrame) -> DataFrame
     return ft.join(extractive_answers(needed), "sample_id").select("run_id", "sample_id", "generated_answer")
 
 
-def generate_with(prompts: DataFrame, model_factory: Callable, key: list[str]) -> DataFrame:
-    """Generate with a supplied model, loaded once per task; a failing row gets a marker answer.
+def generate_with(prompts: DataFrame, load_model: Callable) -> DataFrame:
+    """Answers to (model_id, run_id, sample_id, prompt) rows by each run's own model.
 
-    ``model_factory()`` returns a callable from a list of prompts to a list of strings.
+    ``load_model(model_id)`` returns a function from a list of prompts to a list of answers.
+    A prompt that the model fails on gets a marker instead of an answer.
     """
-    import pandas as pd
-
-    def run(batches):
-        model = model_factory()
-        for pdf in batches:
-            try:
-                out = [str(a).strip() for a in model(pdf["prompt"].fillna("").tolist())]
-            except Exception:
-                out = []
-                for p in pdf["prompt"].fillna("").tolist():
-                    try:
-                        out.append(str(model([p])[0]).strip())
-                    except Exception:
-                        out.append(GENERATION_FAILED)
-            yield pdf[key].assign(generated_answer=out)
-
-    schema = ", ".join(f"{k} long" for k in key) + ", generated_answer string"
-    return prompts.select(*key, "prompt").mapInPandas(run, schema)
+    def answer(model, part):
+        texts = part["prompt"].fillna("").tolist()
+        try:
+            answers = [str(a).strip() for a in model(texts)]
+        except Exception:
+            answers = [_answer_alone(model, text) for text in texts]
+        return part[["run_id", "sample_id"]].assign(generated_answer=answers)
+
+    return map_by_model(prompts.select("model_id", "run_id", "sample_id", "prompt"), load_model, answer,
+                        "run_id long, sample_id long, generated_answer string")
+
+
+def _answer_alone(model: Callable, text: str) -> str:
+    try:
+        return str(model([text])[0]).strip()
+    except Exception:
+        return GENERATION_FAILED
+
+
+def judge_with(answers: DataFrame, load_judge: Callable) -> DataFrame:
+    """The four metrics by a supplied judge for rows with model_id (the judge's), run_id, sample_id,
+    question, answer, contexts and ground_truth.
+
+    ``load_judge(model_id)`` returns a function from a pandas DataFrame of these columns to one
+    with a column per metric, in the same order; null where a metric has no score.
+    """
+    def judge(model, part):
+        scores = model(part)[EVAL_METRICS].astype("float64").set_axis(part.index)
+        return part[["run_id", "sample_id"]].join(scores)
+
+    return map_by_model(answers, load_judge, judge,
+                        "run_id long, sample_id long, " + ", ".join(f"{m} double" for m in EVAL_METRICS))
 
 
 def substitute_answers(run_samples_df: DataFrame, generated: DataFrame, samples: DataFrame) -> DataFrame:
@@ -213,21 +209,19 @@ def substitute_answers(run_samples_df: DataFrame, generated: DataFrame, samples:
         F.when(is_ft, F.col("answer")).alias("original_answer"))
 
 
-def judged_run_samples(run_samples_df: DataFrame, samples: DataFrame) -> DataFrame:
-    """Default-judge scores per run and sample, computed once per sample.
+def judge_samples(samples: DataFrame, run_ds: DataFrame) -> DataFrame:
+    """Default-judge scores of each sample, once for each kind of answer that some run evaluates.
 
-    Context precision and recall do not depend on the answer; faithfulness and
-    relevancy are computed in the same row for the dataset answer (eval-only runs)
-    and the generated answer (finetune runs).  The narrow run-by-sample rows then
-    pick their variant by key.
+    generated: whether the answer is the generated one (finetune runs) or the dataset's.
+    Context precision and recall do not depend on the answer.
     """
-    kinds = run_samples_df.groupBy("sample_id").agg(
+    kinds = run_ds.groupBy("dataset_id").agg(
         F.max((F.col("task_type") == "finetune").cast("int")).alias("_ft"),
         F.max((F.col("task_type") != "finetune").cast("int")).alias("_ds"))
-    needed = samples.join(kinds, "sample_id")
+    needed = samples.join(kinds, "dataset_id")
     contexts = F.coalesce(F.col("contexts"), F.array().cast("array<string>"))
     base = needed.select(
-        "sample_id", "_ft", "_ds", "answer", "question", "contexts",
+        "dataset_id", "sample_id", "_ft", "_ds", "answer", "question", "contexts",
         F.transform(contexts, lambda c: words(c)).alias("_cw"),
         statements(F.col("ground_truth")).alias("_gs"), words(F.col("question")).alias("_qw"))
     base = base.withColumn("_ev", F.array_distinct(F.flatten("_cw"))) \
@@ -241,15 +235,38 @@ def judged_run_samples(run_samples_df: DataFrame, samples: DataFrame) -> DataFra
                         relevancy(F.col("_qw"), words(answer)).alias("answer_relevancy"))
 
     scored = base.select(
-        "sample_id", average_precision(useful).alias("context_precision"),
+        "dataset_id", "sample_id", average_precision(useful).alias("context_precision"),
         share_supported(F.col("_gs"), F.col("_ev")).alias("context_recall"),
         F.explode(F.filter(F.array(F.when(F.col("_ds") == 1, variant(F.col("answer"), False)),
                                    F.when(F.col("_ft") == 1, variant(F.col("_gen"), True))),
                            lambda v: v.isNotNull())).alias("v"))
-    scored = scored.select("sample_id", F.col("v.generated").alias("generated"), F.col("v.faithfulness"),
-                           F.col("v.answer_relevancy"), "context_precision", "context_recall")
-    picks = run_samples_df.select("run_id", "sample_id", (F.col("task_type") == "finetune").alias("generated"))
-    return picks.join(scored, ["sample_id", "generated"]).drop("generated")
+    return scored.select("dataset_id", "sample_id", "v.*", "context_precision", "context_recall")
+
+
+def judged_run_samples(run_ds: DataFrame, samples: DataFrame) -> DataFrame:
+    """Default-judge scores per run and sample."""
+    picks = run_ds.select("run_id", "dataset_id", (F.col("task_type") == "finetune").alias("generated"))
+    return picks.join(judge_samples(samples, run_ds), ["dataset_id", "generated"]) \
+        .select("run_id", "sample_id", *EVAL_METRICS)
+
+
+def evaluate_runs(runs: DataFrame, run_ds: DataFrame, samples: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Means of the enabled metrics, composite score, verdict and number of samples per run.
+
+    Runs that evaluate the same answers have the same means, so these are taken once per
+    dataset and kind of answer and never multiplied by the runs.  NaN counts as 0.
+    """
+    means = judge_samples(samples, run_ds).groupBy("dataset_id", "generated").agg(
+        F.count(F.lit(1)).alias("samples"), *[F.avg(F.nanvl(F.col(m), F.lit(0.0))).alias(m) for m in EVAL_METRICS])
+    on = {m: F.coalesce(F.col(f"ragas_metrics_config.{m}"), F.lit(True)) for m in EVAL_METRICS}
+    enabled = runs.select("run_id", F.struct(*[c.alias(m) for m, c in on.items()]).alias("_on")) \
+        .filter(reduce(or_, [F.col("_on")[m] for m in EVAL_METRICS]))
+    wide = run_ds.withColumn("generated", F.col("task_type") == "finetune").join(means, ["dataset_id", "generated"]) \
+        .join(enabled, "run_id").select("run_id", "samples", *[F.when(F.col("_on")[m], F.col(m)).alias(m)
+                                                              for m in EVAL_METRICS])
+    score = composite(wide)
+    return wide.select("run_id", *EVAL_METRICS, score.alias("ml_score"), verdict(score, threshold).alias("verdict"),
+                       "samples")
 
 
 # ---------------------------------------------------------------- per-sample scores and run scores
@@ -268,17 +285,6 @@ def selected_metrics(runs: DataFrame, qa_lines: DataFrame) -> DataFrame:
                          (samples * F.size("metrics")).cast("long").alias("judge_calls"))
 
 
-def long_scores(scored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per-sample scores in long form, only for metrics each run enables."""
-    enabled = runs.select("run_id", *[F.coalesce(F.col(f"ragas_metrics_config.{m}"), F.lit(True)).alias(f"_on_{m}")
-                                      for m in EVAL_METRICS])
-    joined = scored.join(enabled, "run_id")
-    entries = F.array(*[F.when(F.col(f"_on_{m}"), F.struct(F.lit(m).alias("metric"), F.col(m).alias("score")))
-                        for m in EVAL_METRICS])
-    return joined.select("run_id", "sample_id", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")) \
-        .select("run_id", "sample_id", "e.metric", F.col("e.score").cast("double").alias("score"))
-
-
 def sanitize_scores(scores: DataFrame) -> DataFrame:
     return scores.select("run_id", "sample_id", "metric", sanitize(F.col("score")).alias("score"))
 

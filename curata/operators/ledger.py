@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from curata.functions.text import is_empty, is_unicode_blank, strip_unicode
 from curata.functions import jsonline
-from curata.operators.ranking import global_positions, positions_within
+from curata.operators.ranking import newest_first, positions
+from curata.schemas import TABLES
 
 IN_PROGRESS = ["training", "evaluating", "security_scanning"]
 FINISHED = ["completed", "failed"]
@@ -200,14 +201,15 @@ def list_runs(runs: DataFrame, status: str | None = None) -> DataFrame:
     chosen = runs if status is None else runs.filter(F.col("status") == F.lit(status))
     cols = ["run_id", "experiment_name", "model_name", "task_type", "status", "created_at", "updated_at",
             "finished_at"]
-    ranked = global_positions(chosen.select(*cols), [F.col("created_at").desc(), F.col("run_id").desc()])
+    ranked = positions(chosen.select(*cols), [*newest_first("created_at"), -F.col("run_id")])
     return ranked.select("position", *cols)
 
 
-def run_details(runs: DataFrame, results: DataFrame, ids: list[int]) -> DataFrame:
-    """Chosen runs with every result nested in result order; unknown ids give nothing."""
-    wanted = runs.filter(F.col("run_id").isin(list(ids))).select("run_id", "model_name", "status")
-    nested = results.filter(F.col("run_id").isin(list(ids))).groupBy("run_id").agg(
+def run_details(runs: DataFrame, results: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    """Chosen runs (all without ``ids``) with every result nested in result order; unknown ids give nothing."""
+    chosen = F.lit(True) if ids is None else F.col("run_id").isin(list(ids))
+    wanted = runs.filter(chosen).select("run_id", "model_name", "status")
+    nested = results.filter(chosen).groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("result_id", "metric_name", "metric_value", "created_at")))
         .alias("results"))
     empty = F.array().cast("array<struct<result_id:bigint,metric_name:string,metric_value:double,"
@@ -282,6 +284,22 @@ def model_links(events: DataFrame) -> DataFrame:
         .alias("mlflow_model_version"))
 
 
+def refresh_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """The ledger with each run's state brought up to date by its events; other columns unchanged.
+
+    What no event says stays as the run has it, so refreshing again changes nothing.
+    """
+    once = distinct_events(events)
+    state = status_aggregate(once).drop("events")
+    errors = once.filter(F.col("kind") == "error").groupBy("run_id").agg(
+        F.max_by("message", "seq").alias("error_message"))
+    news = state.join(errors, "run_id", "left").join(model_links(events), "run_id", "left")
+    fields = [c for c in news.columns if c != "run_id"]
+    renamed = news.select("run_id", *[F.col(c).alias(f"_{c}") for c in fields])
+    return runs.join(renamed, "run_id", "left").select(
+        *[F.coalesce(f"_{c}", c).alias(c) if c in fields else F.col(c) for c in runs.columns])
+
+
 def append_results(results: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined): results of known runs, and those of unknown runs."""
     known = runs.select("run_id")
@@ -304,45 +322,45 @@ def run_backlog(runs: DataFrame) -> DataFrame:
     waiting = runs.select("run_id", "task_type", "status", "created_at", stage.alias("stage")) \
         .filter(F.col("stage").isNotNull()) \
         .withColumn("_group", F.when(F.col("status") == "pending", F.lit(0)).otherwise(F.lit(1)))
-    ranked = positions_within(waiting, "stage", [F.col("_group"), F.col("created_at").desc(),
-                                                 F.col("run_id").desc()])
+    ranked = positions(waiting, [F.col("_group"), *newest_first("created_at"), -F.col("run_id")], within="stage")
     return ranked.select("stage", "position", "run_id", "task_type", "status")
 
 
+def is_stale(now, minutes: int) -> Column:
+    """In progress, but last updated more than ``minutes`` before ``now``."""
+    cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(mins=F.lit(int(minutes)))
+    return F.col("status").isin(*IN_PROGRESS) & (F.col("updated_at") < cutoff)
+
+
 def stale_runs(runs: DataFrame, now, minutes: int = 5) -> DataFrame:
     """In-progress runs whose last update is strictly older than ``minutes`` before ``now``."""
-    cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(mins=F.lit(int(minutes)))
-    return runs.filter(F.col("status").isin(*IN_PROGRESS) & (F.col("updated_at") < cutoff)) \
-        .select("run_id", "status", "updated_at")
+    return runs.filter(is_stale(now, minutes)).select("run_id", "status", "updated_at")
 
 
-def reset_candidates(runs: DataFrame, now, minutes: int = 5, stale: bool = False,
-                     failed: bool = False) -> DataFrame:
+def reset_candidates(runs: DataFrame, now, minutes: int = 5, stale: bool = True,
+                     failed: bool = True) -> DataFrame:
     """Stale and/or failed runs to send back to pending, with the reason."""
-    parts = []
-    if stale:
-        parts.append(stale_runs(runs, now, minutes).select("run_id", F.col("status").alias("old_status"),
-                                                          F.lit("stale").alias("reason")))
-    if failed:
-        parts.append(runs.filter(F.col("status") == "failed").select(
-            "run_id", F.col("status").alias("old_status"), F.lit("failed").alias("reason")))
-    if not parts:
-        return runs.sparkSession.createDataFrame([], "run_id bigint, old_status string, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def reset_events(candidates: DataFrame, events: DataFrame, now) -> DataFrame:
-    """One 'pending' status event per candidate, numbered after the run's last event."""
+    reason = (F.when(F.lit(stale) & is_stale(now, minutes), F.lit("stale"))
+              .when(F.lit(failed) & (F.col("status") == "failed"), F.lit("failed")))
+    return runs.select("run_id", F.col("status").alias("old_status"), reason.alias("reason")) \
+        .filter(F.col("reason").isNotNull())
+
+
+def status_events(changed: DataFrame, events: DataFrame, now, status: str, message: Column | None = None) -> DataFrame:
+    """One event per run of ``changed`` that sets ``status``, numbered after the run's last event."""
     last = events.groupBy("run_id").agg(F.max("seq").alias("_last"))
-    return candidates.join(last, "run_id", "left").select(
-        "run_id", (F.coalesce(F.col("_last"), F.lit(0)) + F.lit(1)).alias("seq"),
-        F.lit(now).cast("timestamp").alias("ts"), F.lit("status").alias("kind"), F.lit("pending").alias("status"),
-        F.concat(F.lit("reset: "), F.col("reason")).alias("message"),
-        F.lit(None).cast("string").alias("mlflow_run_id"), F.lit(None).cast("string").alias("mlflow_model_name"),
-        F.lit(None).cast("string").alias("mlflow_model_version"))
+    known = {"run_id": F.col("run_id"), "seq": F.coalesce(F.col("_last"), F.lit(0)) + 1, "ts": F.lit(now),
+             "kind": F.lit("status"), "status": F.lit(status), "message": F.lit(None) if message is None else message}
+    return changed.join(last, "run_id", "left").select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["run_events"].fields])
+
+
+def result_rows(metrics: DataFrame, results: DataFrame, now) -> DataFrame:
+    """Metrics (run_id, name, value) as rows of the results table, numbered after its last one."""
+    last = results.agg(F.coalesce(F.max("result_id"), F.lit(0)).alias("_last"))
+    return positions(metrics, [F.col("run_id"), F.col("name")], "_place").crossJoin(F.broadcast(last)).select(
+        (F.col("_last") + F.col("_place")).alias("result_id"), "run_id", F.col("name").alias("metric_name"),
+        F.col("value").alias("metric_value"), F.lit(now).cast("timestamp").alias("created_at"))
 
 
 def format_fixed(value: Column, places: int) -> Column:
@@ -370,15 +388,13 @@ def run_summaries(runs: DataFrame, results: DataFrame, events: DataFrame, now, m
         .otherwise(F.lit(""))
     errors = events.filter(F.col("kind") == "error").select("run_id").distinct().withColumn("_err", F.lit(True))
     stale_ids = stale_runs(runs, now, minutes).select("run_id").withColumn("_stale", F.lit(True))
-    base = runs.select("run_id", "model_name", "task_type", "status") \
+    base = positions(runs.select("run_id", "model_name", "task_type", "status"), [-F.col("run_id")]) \
         .join(firsts, "run_id", "left").join(stale_ids, "run_id", "left").join(errors, "run_id", "left")
-    out = base.select(
-        "run_id", "model_name", "task_type", "status",
+    return base.select(
+        "position", "run_id", "model_name", "task_type", "status",
         F.when(F.col("_n").isNull(), F.lit("")).otherwise(F.concat(shown, more)).alias("results"),
         F.coalesce(F.col("_stale"), F.lit(False)).alias("stale"),
         F.coalesce(F.col("_err"), F.lit(False)).alias("error"))
-    ranked = global_positions(out, [F.col("run_id").desc()])
-    return ranked.select("position", "run_id", "model_name", "task_type", "status", "results", "stale", "error")
 
 
 def relaunch_requests(runs: DataFrame) -> DataFrame:
@@ -438,7 +454,7 @@ def model_versions(runs: DataFrame, events: DataFrame, datasets: DataFrame) -> D
         .groupBy("run_id").agg(F.min_by("ts", "seq").alias("_end"))
     trained = runs.filter(F.col("task_type") == "finetune").select("run_id", "model_name") \
         .join(ends, "run_id")
-    ranked = positions_within(trained, "model_name", [F.col("_end"), F.col("run_id")], "version")
+    ranked = positions(trained, [F.col("_end"), F.col("run_id")], "version", within="model_name")
     domains = domain_tags(runs, datasets).select("run_id", F.col("training_domain").alias("domain"))
     return ranked.join(domains, "run_id", "left").select(
         "run_id", "model_name", "version", F.lit("finetuned").alias("lifecycle"), "domain")
@@ -494,7 +510,14 @@ def reconcile_tags(runs: DataFrame, datasets: DataFrame, results: DataFrame,
 
 
 def upsert_tags(existing: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Existing tags with wanted values written over them; absent values never erase a tag."""
+    """Existing tags with the wanted ones written over them, and what changed: no tag is ever removed.
+
+    change: 'added', 'updated', 'unchanged', or 'kept' for tags that only exist.
+    """
     keys = ["run_id", "target", "key"]
-    return existing.alias("e").join(wanted.alias("w"), keys, "full_outer").select(
-        *keys, F.coalesce(F.col("w.value"), F.col("e.value")).alias("value"))
+    old = existing.dropDuplicates(keys).select(*keys, F.struct("value").alias("old"))
+    new = wanted.select(*keys, F.struct("value").alias("new"))
+    change = (F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("kept"))
+              .when(F.col("old").eqNullSafe(F.col("new")), F.lit("unchanged")).otherwise(F.lit("updated")))
+    return old.join(new, keys, "full_outer").select(
+        *keys, F.coalesce("new", "old")["value"].alias("value"), change.alias("change"))

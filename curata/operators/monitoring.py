@@ -53,6 +53,27 @@ def score_degradation(runs: DataFrame, results: DataFrame, stat: str = "mean", l
                            value.cast("double").alias("window_stat"), (value < F.lit(limit)).alias("degraded"))
 
 
+def run_alerts(runs: DataFrame, results: DataFrame, events: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Per run and kind of alert: how often it occurred and when last.
+
+    'training_failed': a training ended in failure; 'evaluation_timeout': an evaluation took more
+    than ``seconds``; 'score_degraded': the recent scores of the run's experiment are low.
+    """
+    before = Window.partitionBy("run_id").orderBy("seq")
+    changes = distinct_events(events).filter(F.col("kind") == "status").select(
+        "run_id", "status", "ts", F.lag("status").over(before).alias("_from"), F.lag("ts").over(before).alias("_since"))
+    took = F.unix_micros("ts") - F.unix_micros("_since")
+    alerts = F.array(
+        F.when((F.col("status") == "failed") & (F.col("_from") == "training"), F.lit("training_failed")),
+        F.when((F.col("_from") == "evaluating") & (took > F.lit(seconds * 1_000_000)), F.lit("evaluation_timeout")))
+    occurred = changes.select("run_id", "ts", F.explode(F.array_compact(alerts)).alias("alert")) \
+        .groupBy("run_id", "alert").agg(F.count(F.lit(1)).alias("times"), F.max("ts").alias("last_at"))
+    degraded = score_degradation(runs, results).filter("degraded").select(
+        "run_id", F.lit("score_degraded").alias("alert"), F.lit(1).cast("long").alias("times"),
+        F.lit(None).cast("timestamp").alias("last_at"))
+    return occurred.unionByName(degraded)
+
+
 def run_kpis(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Active runs, mean composite score and success rate, in one row."""
     counts = runs.agg(

@@ -1,44 +1,51 @@
-"""Distributed 1-based positions over a total order, without a single-partition window."""
+"""1-based positions over a total order, spread over many tasks and without stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+#: Ranges that the rows are split into; a power of two.
+RANGES = 256
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order`` (which must be a total order).
+def newest_first(timestamp: str) -> list[Column]:
+    """Sort keys that put later timestamps first and nulls last."""
+    return [F.col(timestamp).isNull(), -F.unix_micros(timestamp)]
 
-    The rows are range-partitioned and sorted, then numbered inside each partition;
-    per-partition row counts (one small row per partition) give each partition's
-    offset.  The numbered rows are checkpointed to the session's checkpoint folder
-    so both uses see the same partitioning.
+
+def _range_of(key: Column, bounds: Column) -> Column:
+    """How many of the sorted ``bounds`` lie below ``key``, by binary search."""
+    steps = [RANGES >> i for i in range(1, RANGES.bit_length())]
+    return F.aggregate(
+        F.array(*map(F.lit, steps)), F.lit(0),
+        lambda at, step: F.when(F.coalesce(F.try_element_at(bounds, at + step) < key, F.lit(False)), at + step)
+        .otherwise(at))
+
+
+def positions(df: DataFrame, order: list[Column], name: str = "position", within: str | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ascending ``order``.
+
+    within: a column; each of its values (null is one of them) is then numbered on its own.
+
+    The keys of a random choice of rows, at most ``RANGES`` - 1 of them, split all rows into
+    ranges of similar size.  Each range is numbered by itself and starts where the ranges
+    before it end, so neither a large table nor a large group is sorted by one task.  Rows
+    with equal keys get different positions in no fixed order.  ``df`` is read three times:
+    pass columns that are cheap to compute.
     """
-    from curata.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    numbered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    numbered = numbered.withColumns({
-        "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
-        "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    # one row per partition of the sorted data: small by construction
-    out = numbered.join(F.broadcast(offsets), "_part", "left").withColumn(
-        name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("long"))
-    return out.drop("_rid", "_part", "_local", "_offset")
-
-
-def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position inside each ``key`` group, computed from global positions so a hot
-    group is spread over many partitions instead of one window task."""
-    ranked = global_positions(df, [F.col(key)] + order, "_g")
-    starts = ranked.groupBy(key).agg(F.min("_g").alias("_start"))
-    return ranked.join(starts, key).withColumn(name, (F.col("_g") - F.col("_start") + F.lit(1)).cast("long")) \
-        .drop("_g", "_start")
+    group = F.col(within) if within else F.lit(0)
+    keyed = df.select(F.struct("*").alias("row"), group.alias("group"), F.struct(
+        group.alias("k"), *[c.alias(f"k{i}") for i, c in enumerate(order)]).alias("key"))
+    draw = F.xxhash64("key")
+    bounds = (keyed.groupBy(F.pmod(draw, F.lit(RANGES - 1))).agg(F.min_by("key", draw).alias("bound"))
+              .agg(F.array_sort(F.collect_list("bound")).alias("bounds")))
+    ranged = keyed.crossJoin(F.broadcast(bounds)).withColumn("range", _range_of(F.col("key"), F.col("bounds"))) \
+        .drop("bounds")
+    earlier = Window.partitionBy("g").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(F.col("group").alias("g"), F.col("range").alias("r")).count()
+              .select("g", "r", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("group", "range").orderBy("key"))
+    return (ranged.withColumn("place", place)
+            .join(starts, F.col("group").eqNullSafe(F.col("g")) & (F.col("range") == F.col("r")))
+            .select("row.*", (F.col("before") + F.col("place")).alias(name)))

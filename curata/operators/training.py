@@ -1,25 +1,23 @@
 """Training-data preparation: prompts and fixed-length token ids.
 
-The default tokenizer splits on white space and maps tokens through a vocabulary
-table built from the prompts themselves (pad 0, unknown 1, then tokens by
-descending frequency).  Everything runs as joins and array functions; a
-supplied tokenizer can replace it through ``encode_with``.
+The default tokenizer splits on white space and hashes each token to its id, inside the
+row; the tokenizer of each model can replace it through ``encode_with``.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import UNICODE_SPACE_CLASS
 from curata.operators.medallion import train_lines
-from curata.operators.ranking import global_positions
+from curata.operators.models import map_by_model
 from curata.operators.records import parse_lines, with_string_fields
 
 PAD_ID = 0
-UNKNOWN_ID = 1
+VOCABULARY_SIZE = 50_000
 DEFAULT_MAX_LEN = 512
 
 _NON_SPACE_RUN = "[^" + UNICODE_SPACE_CLASS[1:-1] + "]+"
@@ -34,73 +32,66 @@ def training_prompts(qa_lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return fields.select("line_id", "dataset_id", prompt.alias("prompt"))
 
 
-def whitespace_tokens(text) -> F.Column:
+def whitespace_tokens(text: Column) -> Column:
     """Maximal runs of non-white-space characters."""
     return F.regexp_extract_all(text, F.lit(_NON_SPACE_RUN), 0)
 
 
-def build_vocabulary(prompts: DataFrame) -> DataFrame:
-    """``(token, token_id)``: ids from 2 by descending frequency, then token code points."""
-    counts = prompts.select(F.explode(whitespace_tokens(F.col("prompt"))).alias("token")) \
-        .groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    ranked = global_positions(counts, [F.col("n").desc(), F.col("token").cast("binary")], "_k")
-    return ranked.select("token", (F.col("_k") + F.lit(UNKNOWN_ID)).alias("token_id"))
+def hashed_ids(text: Column, vocabulary_size: int = VOCABULARY_SIZE) -> Column:
+    """The default tokenizer: each token's id is its hash, from 1 to ``vocabulary_size`` - 1; 0 is padding."""
+    return F.transform(whitespace_tokens(text),
+                       lambda t: (F.pmod(F.xxhash64(t), F.lit(vocabulary_size - 1)) + 1).cast("int"))
 
 
-def token_ids(prompts: DataFrame, vocabulary: DataFrame, key: str = "line_id",
-              max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
-    """``(key, ids)``: each prompt's first ``max_len`` token ids, tokenised once per prompt.
+def training_sets(runs: DataFrame, run_paths: DataFrame, datasets: DataFrame) -> DataFrame:
+    """(run_id, model_id, dataset_id, max_length): the encoded examples that each finetune run trains on.
 
-    Tokens beyond ``max_len`` are dropped before the vocabulary join, so the join
-    never sees more than ``max_len`` tokens per prompt.
+    run_paths: (run_id, path), the training file of each run.
     """
-    toks = prompts.select(key, F.posexplode(whitespace_tokens(F.col("prompt"))).alias("pos", "token")) \
-        .filter(F.col("pos") < F.lit(int(max_len)))
-    ids = toks.join(vocabulary, "token", "left").select(
-        key, "pos", F.coalesce(F.col("token_id"), F.lit(UNKNOWN_ID)).alias("token_id"))
-    grouped = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_t"))
-    return prompts.select(key).join(grouped, key, "left").select(
-        key, F.transform(F.coalesce(F.col("_t"), F.array()), lambda t: t["token_id"]).cast("array<int>").alias("ids"))
-
-
-def pad_examples(pairs: DataFrame, ids: DataFrame, key: str = "line_id", max_len_col: str = "max_len",
-                 mask_padding: bool = False) -> DataFrame:
-    """Per pair: ids cut to the pair's maximum length and padded; labels copy the ids."""
-    joined = pairs.join(ids, key)
-    limit = F.col(max_len_col).cast("int")
-    real = F.slice(F.col("ids"), 1, limit)
-    fill = limit - F.size(real)
-    input_ids = F.concat(real, F.array_repeat(F.lit(PAD_ID), fill)).cast("array<int>")
-    mask = F.concat(F.array_repeat(F.lit(1), F.size(real)), F.array_repeat(F.lit(0), fill)).cast("array<int>")
-    labels = F.concat(real, F.array_repeat(F.lit(-100 if mask_padding else PAD_ID), fill)).cast("array<int>")
-    others = [c for c in pairs.columns if c not in (key, max_len_col, "prompt")]
-    return joined.select(*others, key, input_ids.alias("input_ids"), mask.alias("attention_mask"),
-                         labels.alias("labels"))
+    by_path = datasets.groupBy(F.col("file_path").alias("path")).agg(F.min("dataset_id").alias("dataset_id"))
+    length = F.coalesce(F.col("training_params.max_seq_length"), F.lit(DEFAULT_MAX_LEN)).cast("int")
+    return runs.filter(F.col("task_type") == "finetune").select("run_id", "model_id", length.alias("max_length")) \
+        .join(run_paths, "run_id").join(by_path, "path").select("run_id", "model_id", "dataset_id", "max_length")
+
 
+def encode_examples(prompts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The examples of each dataset and length that some run uses, encoded once whatever the number of runs.
 
-def run_training_examples(runs: DataFrame, prompts: DataFrame, dataset_paths: DataFrame) -> DataFrame:
-    """(run, prompt) pairs: each finetune run with the prompts of its resolved training dataset."""
-    ft = runs.filter(F.col("task_type") == "finetune").select(
-        "run_id", F.coalesce(F.col("training_params.max_seq_length"), F.lit(DEFAULT_MAX_LEN)).alias("max_len"))
-    chosen = ft.join(dataset_paths, "run_id")
-    return chosen.join(prompts.filter(F.col("prompt").isNotNull()), "dataset_id") \
-        .select("run_id", "line_id", "max_len", "prompt")
+    ``training_sets`` tells which runs use them.
+    """
+    used = sets.select("dataset_id", "max_length").distinct()
+    encoded = prompts.filter(F.col("prompt").isNotNull()).select("dataset_id", "line_id",
+                                                                 hashed_ids(F.col("prompt")).alias("ids"))
+    return pad_examples(encoded.join(used, "dataset_id"))
 
 
-def encode_with(prompts: DataFrame, tokenizer_factory: Callable, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
-    """Encode with a supplied tokenizer (loaded once per task) via Arrow batches.
+def pad_examples(examples: DataFrame, mask_padding: bool = False) -> DataFrame:
+    """``ids`` cut to ``max_length`` and padded to it; labels copy the ids.
 
-    ``tokenizer_factory()`` must return a callable mapping a list of strings to a
-    list of integer-id lists.
+    mask_padding: give padding the label -100, which losses leave out.
     """
-    import pandas as pd
+    limit = F.col("max_length").cast("int")
+    real = F.slice("ids", F.lit(1), limit)
+    fill = limit - F.size(real)
+
+    def padded(values: Column, padding: int) -> Column:
+        return F.concat(values, F.array_repeat(F.lit(padding), fill)).cast("array<int>")
 
-    def run(batches):
-        tokenize = tokenizer_factory()
-        for pdf in batches:
-            ids = [list(x)[:max_len] for x in tokenize(pdf["prompt"].fillna("").tolist())]
-            padded = [x + [PAD_ID] * (max_len - len(x)) for x in ids]
-            yield pd.DataFrame({"line_id": pdf["line_id"], "input_ids": padded, "labels": padded})
+    return examples.select(
+        *[c for c in examples.columns if c != "ids"], padded(real, PAD_ID).alias("input_ids"),
+        padded(F.array_repeat(F.lit(1), F.size(real)), 0).alias("attention_mask"),
+        padded(real, -100 if mask_padding else PAD_ID).alias("labels"))
+
+
+def encode_with(prompts: DataFrame, load_tokenizer: Callable, max_length: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """Encode (model_id, line_id, prompt) rows with each model's own tokenizer.
+
+    ``load_tokenizer(model_id)`` returns a function from a list of texts to a list of id lists.
+    """
+    def encode(tokenize, part):
+        ids = [list(i) for i in tokenize(part["prompt"].fillna("").tolist())]
+        return part[["model_id", "line_id"]].assign(ids=ids)
 
-    return prompts.select("line_id", "prompt").mapInPandas(
-        run, "line_id long, input_ids array<int>, labels array<int>")
+    encoded = map_by_model(prompts.select("model_id", "line_id", "prompt"), load_tokenizer, encode,
+                           "model_id string, line_id long, ids array<int>")
+    return pad_examples(encoded.withColumn("max_length", F.lit(max_length)))

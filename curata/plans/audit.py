@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curata.operators import audit as A
+from curata.operators import ledger as L
+from curata.sources import layers
 from curata.sources.tables import Tables
 
 
@@ -86,42 +88,40 @@ def dynamic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.dynamic_scores(probe_category_scores(spark, data_dir), red_team_rates(spark, data_dir))
 
 
-class SecurityParts:
-    """All intermediate security tables of one data folder, built once and shared."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        t = Tables(spark, data_dir)
-        self.runs = t.runs
-        self.scans = A.latest_scans(t.scan_outcomes)
-        self.raw_scans = t.scan_outcomes
-        self.hashes = A.artifact_hashes(t.model_files)
-        self.theft = A.model_theft_scores(t.runs, self.hashes)
-        self.severity = A.severity_scores(t.runs, self.scans)
-        self.dependency = A.dependency_scores(t.runs, self.scans)
-        self.supply = A.supply_chain_scores(self.severity, self.dependency)
-        self.poisoning = A.poisoning_scores(t.runs, t.datasets, t.snapshots, t.qa_lines)
-        probes = A.enabled_probes(t.runs)
-        rates = A.probe_pass_rates(probes, self.scans, t.probe_lines)
-        rt = A.red_team_rates(probes, self.scans, t.red_team_attacks)
-        self.dynamic = A.dynamic_scores(A.probe_category_scores(rates), rt)
-        self.composite = A.security_composite(t.runs, self.raw_scans, self.dynamic, self.poisoning,
-                                              self.supply, self.theft)
-
-    def report(self) -> DataFrame:
-        return A.security_report(self.runs, self.composite, self.severity, self.dependency, self.supply,
-                                 self.theft, self.poisoning, self.dynamic, self.hashes)
+def _security_scores(t: Tables) -> DataFrame:
+    scans, probes = A.latest_scans(t.scan_outcomes), A.enabled_probes(t.runs)
+    rates = A.probe_pass_rates(probes, scans, t.probe_lines)
+    dynamic = A.dynamic_scores(A.probe_category_scores(rates), A.red_team_rates(probes, scans, t.red_team_attacks))
+    return A.security_scores(
+        t.runs, t.scan_outcomes, A.severity_scores(t.runs, scans).drop("issues"),
+        A.dependency_scores(t.runs, scans).drop("vulnerable_packages"),
+        A.poisoning_scores(t.runs, t.datasets, t.snapshots, t.qa_lines), dynamic, A.artifact_hashes(t.model_files))
 
 
 def security_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted security score over eight risk categories per scanned run."""
-    return SecurityParts(spark, data_dir).composite
+    return A.security_composite(_security_scores(Tables(spark, data_dir)))
 
 
 def security_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested security report per scanned run."""
-    return SecurityParts(spark, data_dir).report()
+    return A.security_report(_security_scores(Tables(spark, data_dir)))
 
 
 def security_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric rows a security audit posts for every scanned run."""
-    return A.security_audit_rows(SecurityParts(spark, data_dir).report())
+    return A.security_audit_rows(security_report(spark, data_dir))
+
+
+def run_security_audit(spark: SparkSession, data_dir: str, results_path: str, events_path: str, reports_path: str,
+                       now) -> None:
+    """Record the audit: a JSON report a run, its scores among the results, and a completed event.
+
+    reports_path: a new folder, with one folder per run inside.
+    """
+    t = Tables(spark, data_dir)
+    layers.export_json(security_report(spark, data_dir), reports_path, ["run_id"])
+    metrics = security_audit(spark, data_dir)
+    layers.append_layer(L.result_rows(metrics, t.run_results, now), results_path)
+    layers.append_layer(L.status_events(metrics.select("run_id").distinct(), t.run_events, now, "completed"),
+                        events_path)

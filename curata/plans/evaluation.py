@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.operators import evaluation as E
+from curata.operators import ledger as L
 from curata.operators import training as TR
 from curata.operators.lineage import resolve_run_datasets
+from curata.sources import layers
 from curata.sources.tables import Tables
 
 
@@ -17,22 +19,17 @@ def training_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.training_prompts(t.qa_lines, t.datasets)
 
 
-def encode_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed-length input ids and labels of each finetune run's training prompts."""
+def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which encoded examples (dataset and length) each finetune run trains on."""
     t = Tables(spark, data_dir)
-    prompts = TR.training_prompts(t.qa_lines, t.datasets)
-    resolved = resolve_run_datasets(t.runs.filter(F.col("task_type") == "finetune"), t.datasets, t.snapshots) \
+    paths = resolve_run_datasets(t.runs.filter(F.col("task_type") == "finetune"), t.datasets, t.snapshots) \
         .filter((F.col("role") == "train") & (F.col("verdict") == "ok")).select("run_id", "path")
-    by_path = t.datasets.groupBy(F.col("file_path").alias("path")).agg(F.min("dataset_id").alias("dataset_id"))
-    paths = resolved.join(by_path, "path").select("run_id", "dataset_id")
-    pairs = TR.run_training_examples(t.runs, prompts, paths).drop("prompt")
-    used = prompts.filter(F.col("prompt").isNotNull()).join(pairs.select("line_id").distinct(), "line_id",
-                                                            "left_semi")
-    vocab = TR.build_vocabulary(used)
-    longest = t.runs.agg(F.max(F.coalesce(F.col("training_params.max_seq_length"),
-                                          F.lit(TR.DEFAULT_MAX_LEN)))).first()[0] or TR.DEFAULT_MAX_LEN
-    ids = TR.token_ids(used, vocab, "line_id", int(longest))
-    return TR.pad_examples(pairs, ids)
+    return TR.training_sets(t.runs, paths, t.datasets)
+
+
+def encode_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input ids, mask and labels of every training prompt, for each length that some run uses."""
+    return TR.encode_examples(training_prompts(spark, data_dir), training_sets(spark, data_dir))
 
 
 def _samples(t: Tables) -> DataFrame:
@@ -48,6 +45,10 @@ def generation_budget(spark: SparkSession, data_dir: str, max_pos: int = 512) ->
     return E.generation_budget(eval_prompts(spark, data_dir), max_pos)
 
 
+def _run_datasets(t: Tables) -> DataFrame:
+    return E.run_datasets(t.runs, t.datasets, t.snapshots)
+
+
 def _run_samples(t: Tables) -> DataFrame:
     return E.run_samples(t.runs, t.datasets, t.snapshots, _samples(t))
 
@@ -67,7 +68,7 @@ def substitute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged(t: Tables) -> DataFrame:
     """Per evaluated run and sample, the four default-judge scores."""
-    return E.judged_run_samples(_run_samples(t), _samples(t))
+    return E.judged_run_samples(_run_datasets(t), _samples(t))
 
 
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
@@ -128,16 +129,11 @@ def evaluation_scoring(spark: SparkSession, data_dir: str, threshold: float = 0.
 def run_evaluation_scoring(spark: SparkSession, data_dir: str, results_path: str, events_path: str,
                            export_path: str, now, threshold: float = 0.7) -> DataFrame:
     """Record the scoring: tracking rows to results, a completed event per run, scores as JSON."""
-    from curata.sources import layers
-
     t = Tables(spark, data_dir)
     scored = E.evaluation_scoring(t.sample_scores, threshold)
-    E.tracking_metrics(t.sample_scores, t.runs).write.mode("append").parquet(results_path)
-    last = t.run_events.groupBy("run_id").agg(F.max("seq").alias("_last"))
-    scored.select("run_id").join(last, "run_id", "left").select(
-        "run_id", (F.coalesce(F.col("_last"), F.lit(0)) + 1).alias("seq"), F.lit(now).cast("timestamp").alias("ts"),
-        F.lit("status").alias("kind"), F.lit("completed").alias("status"), F.lit(None).cast("string").alias("message")) \
-        .write.mode("append").parquet(events_path)
+    metrics = E.tracking_metrics(t.sample_scores, t.runs)
+    layers.append_layer(L.result_rows(metrics, t.run_results, now), results_path)
+    layers.append_layer(L.status_events(scored.select("run_id"), t.run_events, now, "completed"), events_path)
     layers.export_json(E.sanitize_scores(t.sample_scores), export_path)
     return scored
 
@@ -152,8 +148,4 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_runs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The whole evaluation job with the default model and judge: means, composite and verdict per run."""
     t = Tables(spark, data_dir)
-    rs = _run_samples(t)
-    scores = E.long_scores(E.judged_run_samples(rs, _samples(t)), t.runs)
-    out = E.evaluation_scoring(scores, threshold)
-    counts = rs.groupBy("run_id").agg(F.count(F.lit(1)).alias("samples"))
-    return out.join(counts, "run_id")
+    return E.evaluate_runs(t.runs, _run_datasets(t), _samples(t), threshold)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curata.operators import ledger as L
 from curata.operators import lineage as G
+from curata.operators import submissions
 from curata.plans.clock import AS_OF
+from curata.schemas import TABLES
+from curata.sources import layers
 from curata.sources.tables import Tables
 
 
@@ -29,22 +33,9 @@ def list_runs(spark: SparkSession, data_dir: str, status: str | None = None) ->
 def run_details(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
     """Chosen runs with their results nested (default: every run id)."""
     t = Tables(spark, data_dir)
-    if ids is None:
-        return _all_run_details(t)
     return L.run_details(t.runs, t.run_results, ids)
 
 
-def _all_run_details(t: Tables) -> DataFrame:
-    from pyspark.sql import functions as F
-    nested = t.run_results.groupBy("run_id").agg(
-        F.array_sort(F.collect_list(F.struct("result_id", "metric_name", "metric_value", "created_at")))
-        .alias("results"))
-    empty = F.array().cast("array<struct<result_id:bigint,metric_name:string,metric_value:double,"
-                           "created_at:timestamp>>")
-    return t.runs.select("run_id", "model_name", "status").join(nested, "run_id", "left").select(
-        "run_id", "model_name", "status", F.coalesce(F.col("results"), empty).alias("results"))
-
-
 def current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current status and timestamps from its update events."""
     return L.current_status(Tables(spark, data_dir).run_events)
@@ -86,19 +77,44 @@ def stale_runs(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5)
 
 
 def reset_candidates(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5,
-                     stale: bool = False, failed: bool = False) -> DataFrame:
-    """Stale and/or failed runs to send back to pending, with the reason (none unless a flag is set)."""
+                     stale: bool = True, failed: bool = True) -> DataFrame:
+    """Stale and/or failed runs to send back to pending, with the reason."""
     return L.reset_candidates(Tables(spark, data_dir).runs, now, minutes, stale, failed)
 
 
-def run_reset(spark: SparkSession, data_dir: str, events_path: str, now=AS_OF, minutes: int = 5,
-              stale: bool = False, failed: bool = False, dry_run: bool = False) -> DataFrame:
-    """The resume job: unless ``dry_run``, append a 'pending' status event per candidate."""
-    t = Tables(spark, data_dir)
-    candidates = L.reset_candidates(t.runs, now, minutes, stale, failed)
+def run_reset(spark: SparkSession, runs: DataFrame, events_path: str, now, minutes: int = 5,
+              stale: bool = True, failed: bool = True, dry_run: bool = False) -> DataFrame:
+    """The resume job: send stale and failed runs back to pending and return them.
+
+    A run's state is that of the events at ``events_path``, where the job appends its own, so a
+    rerun finds none of these runs again.  dry_run: only return them.
+    """
+    events = layers.read_layer(spark, events_path, TABLES["run_events"])
+    chosen = L.reset_candidates(L.refresh_runs(runs, events), now, minutes, stale, failed)
     if not dry_run:
-        L.reset_events(candidates, t.run_events, now).write.mode("append").parquet(events_path)
-    return candidates
+        reason = F.concat(F.lit("reset: "), F.col("reason"))
+        layers.append_layer(L.status_events(chosen, events, now, "pending", reason), events_path)
+    return chosen
+
+
+def refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each run after all its update events."""
+    t = Tables(spark, data_dir)
+    return L.refresh_runs(t.runs, t.run_events).select(
+        "run_id", "status", "updated_at", "finished_at", "error_message", "mlflow_run_id", "mlflow_model_name",
+        "mlflow_model_version")
+
+
+def run_refresh_runs(spark: SparkSession, data_dir: str, ledger_root: str, namespace: str, table: str) -> None:
+    """Replace the ledger table by the refreshed runs."""
+    t = Tables(spark, data_dir)
+    layers.replace_table(L.refresh_runs(t.runs, t.run_events), ledger_root, namespace, table)
+
+
+def create_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pending run for each accepted request, with its defaults filled in and the request frozen."""
+    t = Tables(spark, data_dir)
+    return submissions.create_runs(t.run_requests, t.datasets, t.runs)
 
 
 def run_summaries(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5) -> DataFrame:
@@ -113,6 +129,16 @@ def reconcile_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.reconcile_tags(t.runs, t.datasets, t.run_results)
 
 
+def sync_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags of model versions and tracking runs after writing the expected ones over them."""
+    return L.upsert_tags(Tables(spark, data_dir).run_tags, reconcile_tags(spark, data_dir))
+
+
+def run_sync_tags(spark: SparkSession, data_dir: str, tags_root: str, namespace: str, table: str) -> None:
+    """Replace the table of tags by the synced ones."""
+    layers.replace_table(sync_tags(spark, data_dir).drop("change"), tags_root, namespace, table)
+
+
 def relaunch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A submittable request rebuilt from each past run."""
     return L.relaunch_requests(Tables(spark, data_dir).runs)
@@ -130,6 +156,11 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.model_versions(t.runs, t.run_events, t.datasets)
 
 
+def run_model_versions(spark: SparkSession, data_dir: str, versions_path: str) -> None:
+    """Register the versions that the registry at ``versions_path`` does not hold yet."""
+    layers.insert_new(model_versions(spark, data_dir), versions_path, "run_id")
+
+
 def resolve_snapshot_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's train and eval snapshot references resolved against the manifests."""
     t = Tables(spark, data_dir)

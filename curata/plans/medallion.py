@@ -11,7 +11,7 @@ from curata.operators import audit as A
 from curata.operators import datasets as D
 from curata.operators import medallion as M
 from curata.plans.clock import AS_OF
-from curata.schemas import BRONZE
+from curata.schemas import BRONZE, TABLES
 from curata.sources import layers
 from curata.sources.tables import Tables
 
@@ -36,14 +36,14 @@ def silver_transform(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame
     return M.gated_silver(bronze_ingest(spark, data_dir, now))
 
 
-def run_silver_transform(spark: SparkSession, bronze_path: str, silver_path: str, files: int | None = None,
+def run_silver_transform(spark: SparkSession, bronze_path: str, silver_root: str, files: int | None = None,
                          namespace: str = "silver", table: str = "rag_qa") -> dict[str, int]:
-    """Check the gate on Bronze in one pass, then replace Silver; raises and writes nothing on failure."""
+    """Check the gate on Bronze in one pass, then replace the Silver table by a new copy under
+    ``silver_root``; raises and writes nothing on failure."""
     bronze = layers.read_layer(spark, bronze_path, BRONZE)
     silver = M.silver_records(bronze)
     counts = M.assert_silver_quality(silver)
-    layers.replace_layer(silver, silver_path, files)
-    layers.publish_table(spark, namespace, table, silver_path)
+    layers.replace_table(silver, silver_root, namespace, table, files)
     return counts
 
 
@@ -52,11 +52,10 @@ def gold_materialize(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame
     return M.gold_records(silver_transform(spark, data_dir, now))
 
 
-def run_gold_materialize(spark: SparkSession, silver_path: str, gold_root: str, manifest_path: str,
+def run_gold_materialize(spark: SparkSession, silver: DataFrame, gold_root: str, manifest_path: str,
                          now: dt.datetime, files: int | None = None,
                          namespace: str = "gold", table: str = "rag_qa_train_ready") -> DataFrame:
     """Write Gold to a new snapshot directory, publish it, then append its manifest row."""
-    silver = layers.read_layer(spark, silver_path)
     M.assert_silver_quality(silver)
     path = f"{gold_root.rstrip('/')}/{M.snapshot_id_for(now)}"
     layers.write_new(M.gold_records(silver), path, files)
@@ -71,13 +70,22 @@ def medallion_refresh(spark: SparkSession, data_dir: str, now=AS_OF, files: int
     return gold_materialize(spark, data_dir, now)
 
 
-def run_medallion_refresh(spark: SparkSession, bronze_path: str, silver_path: str, gold_root: str,
-                          manifest_path: str, now: dt.datetime, files: int) -> DataFrame:
-    """Gate first, then replace Silver and write a new Gold snapshot, each with ``files`` files."""
-    bronze = layers.read_layer(spark, bronze_path, BRONZE)
-    M.assert_silver_quality(M.silver_records(bronze))
-    run_silver_transform(spark, bronze_path, silver_path, files)
-    return run_gold_materialize(spark, silver_path, gold_root, manifest_path, now, files)
+def run_medallion_refresh(spark: SparkSession, bronze_path: str, silver_root: str, gold_root: str,
+                          manifest_path: str, now: dt.datetime, files: int,
+                          silver: tuple[str, str] = ("silver", "rag_qa"),
+                          gold: tuple[str, str] = ("gold", "rag_qa_train_ready")) -> DataFrame:
+    """Replace Silver and write a new Gold snapshot, each with ``files`` files; nothing if the gate fails.
+
+    silver, gold: namespace and name of the two tables.
+    """
+    run_silver_transform(spark, bronze_path, silver_root, files, *silver)
+    return run_gold_materialize(spark, spark.table(".".join(silver)), gold_root, manifest_path, now, files, *gold)
+
+
+def map_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of train and eval sources in the text columns of Bronze."""
+    t = Tables(spark, data_dir)
+    return M.map_source_columns(t.qa_lines, t.datasets)
 
 
 def source_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +117,28 @@ def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_register_datasets(spark: SparkSession, registry_path: str, snapshots: DataFrame,
-                          qa_lines: DataFrame, version: str) -> DataFrame:
-    """Write the registry with the inserted rows as a new version; rerunning inserts nothing new."""
-    current = layers.read_layer(spark, registry_path)
-    updated = D.register_datasets(current, snapshots, qa_lines)
-    layers.write_new(updated, f"{registry_path.rstrip('/')}_v{version}")
-    return updated
+                          qa_lines: DataFrame, now: dt.datetime) -> None:
+    """Insert the export files not registered yet into the registry; a rerun inserts nothing."""
+    registry = layers.read_layer(spark, registry_path, TABLES["datasets"])
+    new = D.new_datasets(registry, snapshots, qa_lines).withColumn("created_at", F.lit(now))
+    layers.append_layer(new.select(*[(F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType)
+                                     .alias(f.name) for f in TABLES["datasets"].fields]), registry_path)
+
+
+def dataset_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset of the registry with the version and the seed list that added it."""
+    t = Tables(spark, data_dir)
+    start = D.first_version(t.datasets)
+    return start.unionByName(D.seeded_datasets(start, t.dataset_seeds, D.rows_by_path(t.datasets, t.qa_lines)))
+
+
+def run_registry_history(spark: SparkSession, data_dir: str, history_path: str) -> None:
+    """Keep the versions of the registry, one folder each; a rerun without new names writes none."""
+    t = Tables(spark, data_dir)
+    layers.insert_new(D.first_version(t.datasets), history_path, "name", ["version"])
+    registry = layers.read_layer(spark, history_path)
+    layers.append_layer(D.seeded_datasets(registry, t.dataset_seeds, D.rows_by_path(t.datasets, t.qa_lines)),
+                        history_path, ["version"])
 
 
 def list_datasets(spark: SparkSession, data_dir: str, dataset_type: str | None = None) -> DataFrame:

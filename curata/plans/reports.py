@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curata.operators import monitoring as M
 from curata.operators import reports as R
+from curata.sources import layers
 from curata.sources.tables import Tables
 
 
@@ -82,6 +84,12 @@ def score_degradation(spark: SparkSession, data_dir: str, stat: str = "mean", li
     return M.score_degradation(t.runs, t.run_results, stat, limit)
 
 
+def run_alerts(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Failed trainings, slow evaluations and degraded scores of each run."""
+    t = Tables(spark, data_dir)
+    return M.run_alerts(t.runs, t.run_results, t.run_events, seconds)
+
+
 def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return M.run_kpis(t.runs, t.run_results)
@@ -89,3 +97,11 @@ def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stage_durations(Tables(spark, data_dir).run_events)
+
+
+def run_results_export(spark: SparkSession, data_dir: str, csv_path: str) -> None:
+    """Write the exported metrics as CSV with one column per metric name seen."""
+    export = results_export(spark, data_dir)
+    names = export.select(F.explode(F.map_keys("metrics")).alias("name")).distinct().orderBy("name").collect()
+    layers.export_csv(export.select("run_id", "model_name", "model_id", "task_type", "date",
+                                    *[F.col("metrics")[n.name].alias(n.name) for n in names]), csv_path)

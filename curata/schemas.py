@@ -152,6 +152,21 @@ TABLES: dict[str, T.StructType] = {
         T.StructField("path", T.StringType()),
         T.StructField("content", T.BinaryType()),
     ]),
+    "run_tags": T.StructType([
+        T.StructField("run_id", T.LongType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]),
+    "dataset_seeds": T.StructType([
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("seeding_id", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("dataset_type", T.StringType()),
+    ]),
 }
 
 BRONZE = T.StructType([

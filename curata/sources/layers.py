@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,11 +26,33 @@ def append_layer(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def replace_layer(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace a layer in full, optionally with a given number of files."""
-    if files:
-        df = df.repartition(int(files))
-    df.write.mode("overwrite").parquet(path)
+def insert_new(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose ``key`` the layer does not hold yet; the first call creates it."""
+    if layer_exists(df.sparkSession, path):
+        df = df.join(read_layer(df.sparkSession, path).select(key), key, "left_anti")
+    append_layer(df, path, partition_by)
+
+
+def layer_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def replace_table(df: DataFrame, root: str, namespace: str, table: str, files: int | None = None) -> str:
+    """Write a complete new copy in its own folder under ``root``, then point the table at it.
+
+    Readers see the old rows until the new ones are all there, and a failed write changes
+    nothing.  Earlier copies stay for whoever still reads them.  Returns the new folder.
+    """
+    path = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    write_new(df, path, files)
+    publish_table(df.sparkSession, namespace, table, path)
+    return path
 
 
 def write_new(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -46,6 +71,11 @@ def publish_table(spark: SparkSession, namespace: str, table: str, path: str,
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     name = f"`{namespace}`.`{table}`"
+    if not partition_by and schema is None and spark.catalog.tableExists(name) \
+            and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+        return f"{namespace}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     columns = f"({schema.toDDL()})" if schema is not None else ""
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -57,13 +87,13 @@ def publish_table(spark: SparkSession, namespace: str, table: str, path: str,
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header and no index column (one part file per task)."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    """UTF-8 CSV with a header and no index column, in a new folder (one part file per task)."""
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """JSON Lines keeping non-ASCII text as is."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """JSON Lines keeping non-ASCII text as is, in a new folder, with one inside per value of ``partition_by``."""
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).option("ignoreNullFields", False).json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

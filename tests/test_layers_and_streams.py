@@ -49,14 +49,14 @@ def test_bronze_appends_batches_and_silver_gate(spark, tmp_path):
     assert spark.table("bronze_t.qa").count() == 2
     assert PM.run_silver_transform(spark, bronze, silver, namespace="silver_t") == {
         "question": 0, "answer": 0, "context": 0}
-    assert {r.question for r in spark.read.parquet(silver).collect()} == {"q"}
-    before = sorted(r.line_id for r in spark.read.parquet(silver).collect())
+    assert {r.question for r in spark.table("silver_t.rag_qa").collect()} == {"q"}
+    before = sorted(r.line_id for r in spark.table("silver_t.rag_qa").collect())
     PM.run_bronze_ingest(spark, _lines(spark, "20260103000000", [(1, BLANK)], 20), ds, bronze, NOW,
                          namespace="bronze_t", table="qa")
     with pytest.raises(M.QualityGateError) as err:
         PM.run_silver_transform(spark, bronze, silver, namespace="silver_t")
     assert err.value.counts == {"question": 0, "answer": 1, "context": 0}
-    assert sorted(r.line_id for r in spark.read.parquet(silver).collect()) == before
+    assert sorted(r.line_id for r in spark.table("silver_t.rag_qa").collect()) == before
 
 
 def test_gated_silver_returns_nothing_on_failure(spark):
@@ -67,9 +67,8 @@ def test_gated_silver_returns_nothing_on_failure(spark):
 
 
 def test_gold_snapshots_keep_history(spark, tmp_path):
-    silver, gold, manifest = str(tmp_path / "silver"), str(tmp_path / "gold"), str(tmp_path / "manifest")
-    M.silver_records(M.bronze_records(_lines(spark, "b", [(1, GOOD)], 1), _datasets(spark), NOW)) \
-        .write.parquet(silver)
+    gold, manifest = str(tmp_path / "gold"), str(tmp_path / "manifest")
+    silver = M.silver_records(M.bronze_records(_lines(spark, "b", [(1, GOOD)], 1), _datasets(spark), NOW))
     first = PM.run_gold_materialize(spark, silver, gold, manifest, NOW).first()
     later = NOW + dt.timedelta(hours=1)
     PM.run_gold_materialize(spark, silver, gold, manifest, later)

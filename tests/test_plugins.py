@@ -1,47 +1,65 @@
-"""Supplied models and tokenizers run through Arrow batches, one instance per task."""
+"""Supplied models, tokenizers and judges run through Arrow batches, each row with its own model."""
 
-import datetime as dt
+import pandas as pd
 
 from curata.operators import evaluation as E
 from curata.operators import training as TR
 from curata.operators.evaluation import GENERATION_FAILED
 
 
-def fake_model_factory():
-    # made-up model for the test: echoes the last word, fails on prompts containing "boom"
+def fake_model(model_id):
+    # made-up model for the test: its name and the last word; fails on prompts containing "boom"
     def model(prompts):
-        out = []
-        for p in prompts:
-            if "boom" in p:
-                raise RuntimeError("model failure")
-            out.append(" " + p.split()[-1] + " ")
-        return out
+        if any("boom" in p for p in prompts):
+            raise RuntimeError("model failure")
+        return [f" {model_id}:{p.split()[-1]} " for p in prompts]
     return model
 
 
-def fake_tokenizer_factory():
-    # made-up tokenizer for the test: one id per character code, modulo 100
-    return lambda texts: [[ord(c) % 100 for c in t] for t in texts]
+def fake_tokenizer(model_id):
+    # made-up tokenizer for the test: one id per character code, modulo the number in the model's name
+    return lambda texts: [[ord(c) % int(model_id) for c in t] for t in texts]
 
 
-def test_generate_with_marks_failures(spark):
-    prompts = spark.createDataFrame([(1, 10, "Question: a b"), (1, 11, "boom now"), (2, 10, None)],
-                                    "run_id long, sample_id long, prompt string")
-    got = {(r.run_id, r.sample_id): r.generated_answer
-           for r in E.generate_with(prompts, fake_model_factory, ["run_id", "sample_id"]).collect()}
+def fake_judge(model_id):
+    # made-up judge for the test: the lengths of the texts, no score for recall
+    return lambda rows: pd.DataFrame({
+        "faithfulness": rows["answer"].str.len().tolist(), "answer_relevancy": rows["question"].str.len().tolist(),
+        "context_precision": rows["contexts"].map(len).tolist(), "context_recall": [None] * len(rows)})
+
+
+def test_each_run_gets_answers_of_its_own_model(spark):
+    prompts = spark.createDataFrame(
+        [("m1", 1, 10, "Question: a b"), ("m1", 1, 11, "boom now"), ("m2", 2, 10, "Question: a b"), ("m2", 2, 12, None)],
+        "model_id string, run_id long, sample_id long, prompt string")
+    got = {(r.run_id, r.sample_id): r.generated_answer for r in E.generate_with(prompts, fake_model).collect()}
     # the null prompt reaches the model as "" and the made-up model fails on it
-    assert got == {(1, 10): "b", (1, 11): GENERATION_FAILED, (2, 10): GENERATION_FAILED}
+    assert got == {(1, 10): "m1:b", (1, 11): GENERATION_FAILED, (2, 10): "m2:b", (2, 12): GENERATION_FAILED}
+
+
+def test_each_model_encodes_with_its_own_tokenizer(spark):
+    prompts = spark.createDataFrame([("100", 1, "abc"), ("100", 2, "abcdefgh"), ("10", 1, "abc"), ("10", 3, None)],
+                                    "model_id string, line_id long, prompt string")
+    got = {(r.model_id, r.line_id): r.input_ids for r in TR.encode_with(prompts, fake_tokenizer, 5).collect()}
+    assert got == {("100", 1): [97, 98, 99, 0, 0], ("100", 2): [97, 98, 99, 0, 1], ("10", 1): [7, 8, 9, 0, 0],
+                   ("10", 3): [0] * 5}
 
 
-def test_encode_with_pads_to_length(spark):
-    prompts = spark.createDataFrame([(1, "abc"), (2, "abcdefgh")], "line_id long, prompt string")
-    got = {r.line_id: r.input_ids for r in TR.encode_with(prompts, fake_tokenizer_factory, max_len=5).collect()}
-    assert got == {1: [97, 98, 99, 0, 0], 2: [97, 98, 99, 0, 1]}
+def test_supplied_judge(spark):
+    rows = spark.createDataFrame([("j", 1, 10, "why", "yes", ["c", "d"], "t"), ("j", 2, 10, "how", "nobody", [], "t")],
+                                 "model_id string, run_id long, sample_id long, question string, answer string, "
+                                 "contexts array<string>, ground_truth string")
+    got = sorted(E.judge_with(rows, fake_judge).drop("sample_id").collect())
+    assert [tuple(r)[:4] for r in got] == [(1, 3.0, 3.0, 2.0), (2, 6.0, 3.0, 0.0)]
 
 
-def test_default_vocabulary_is_dense_and_frequency_ordered(spark):
-    prompts = spark.createDataFrame([(1, "b a a"), (2, "a c")], "line_id long, prompt string")
-    vocab = {r.token: r.token_id for r in TR.build_vocabulary(prompts).collect()}
-    assert vocab == {"a": 2, "b": 3, "c": 4}
-    ids = {r.line_id: r.ids for r in TR.token_ids(prompts, TR.build_vocabulary(prompts), max_len=2).collect()}
-    assert ids == {1: [3, 2], 2: [2, 4]}
+def test_default_tokenizer_gives_equal_words_equal_ids(spark):
+    prompts = spark.createDataFrame([(1, 1, "b a  a"), (1, 2, "a c"), (2, 3, "a"), (1, 4, None)],
+                                    "dataset_id long, line_id long, prompt string")
+    sets = spark.createDataFrame([(7, 1, 2), (8, 1, 2), (9, 1, 4)], "run_id long, dataset_id long, max_length int")
+    got = {(r.line_id, r.max_length): r for r in TR.encode_examples(prompts, sets).collect()}
+    assert set(got) == {(1, 2), (1, 4), (2, 2), (2, 4)}   # once per length, whatever the number of runs
+    b, a, again, padding = got[1, 4].input_ids
+    assert a == again != b and padding == 0 and 0 < min(a, b) and max(a, b) < TR.VOCABULARY_SIZE
+    assert got[1, 2].input_ids == [b, a] and got[2, 4].input_ids[0] == a
+    assert got[1, 4].attention_mask == [1, 1, 1, 0]

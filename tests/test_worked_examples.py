@@ -37,9 +37,7 @@ def test_expired_batches_need_whole_days(spark):
 
 
 def test_padding_and_labels(spark):
-    ids = spark.createDataFrame([(1, [5, 6])], "line_id long, ids array<int>")
-    pairs = spark.createDataFrame([(7, 1, 4)], "run_id long, line_id long, max_len int")
-    row = TR.pad_examples(pairs, ids).first()
+    row = TR.pad_examples(spark.createDataFrame([(1, [5, 6], 4)], "line_id long, ids array<int>, max_length int")).first()
     assert row.input_ids == [5, 6, 0, 0] and row.labels == [5, 6, 0, 0] and row.attention_mask == [1, 1, 0, 0]
 
 
@@ -195,10 +193,15 @@ def test_security_composite_example(spark):
     def one(col, v):
         return spark.createDataFrame([(1, v)], f"run_id long, {col} double")
 
-    row = A.security_composite(runs, scans, empty_dyn, one("sec_data_poisoning", 0.55),
-                               one("sec_supply_chain", 0.476), one("sec_model_theft", 1.0)).first()
+    hashes = spark.createDataFrame([(1, "a.bin", "00")], "run_id long, path string, sha256 string")
+    scores = A.security_scores(runs, scans, one("severity_score", 0.26), one("dependency_score", 0.8),
+                               one("sec_data_poisoning", 0.55), empty_dyn, hashes)
+    row = A.security_composite(scores).first()
     assert row.ml_sec_score == pytest.approx(0.5289, abs=1e-12)
-    assert R.band(F.lit(row.ml_sec_score)) is not None
+    report = A.security_report(scores).first()
+    assert report.ml_sec_score == row.ml_sec_score == report.scores["ml_sec_score"]
+    assert report.scores["sec_supply_chain"] == pytest.approx(0.476) and report.scores["sec_model_dos"] == 0.5
+    assert report.file_hashes == {"a.bin": "00"} and report.dynamic == {}
 
 
 def test_stale_cutoff_is_strict(spark):
