@@ -11,6 +11,8 @@ from curata.session import checkpoint_dir
 
 #: Sorts that share the rows of one group when they are ranked.
 RANK_SALTS = 64
+#: A node is a hub when it has more than one in this many links.
+HUB_SHARE = 1000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -49,10 +51,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     every component is a star around its smallest node.  Each round is one table in the
     checkpoint folder; the number of rounds grows with the logarithm of the longest chain.
     """
-    def towards(edges: DataFrame, far: DataFrame) -> DataFrame:
-        """far: (u, v) rows; each v and u itself is linked with the smallest node beside u."""
-        least = far.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        return far.join(least, "u").select("u", "v", "m")
+    def towards(far: DataFrame, links: int) -> DataFrame:
+        """far: (u, v) rows; each v and u itself is linked with the smallest node beside u.
+
+        Nodes with more than one in ``HUB_SHARE`` of all links are sent to every task, so that their
+        links stay where they are.  Each link has two ends: there are under 2 * HUB_SHARE such nodes.
+        """
+        least = far.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("degree"))
+        is_hub = F.col("degree") * HUB_SHARE > links
+        hubs, others = F.broadcast(least.where(is_hub)), least.where(~is_hub)
+        return far.join(hubs, "u").select("u", "v", "m").union(
+            far.join(hubs, "u", "left_anti").join(others, "u").select("u", "v", "m"))
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -62,8 +71,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := state(edges)) != known:
         known = now
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-        large = towards(edges, both).where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        down = towards(large, large.select(F.col("a").alias("u"), F.col("b").alias("v")))
+        large = towards(both, now[0]).where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        down = towards(large.select(F.col("a").alias("u"), F.col("b").alias("v")), now[0])
         edges = stored(down.select(F.explode(F.array(F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
                                                      F.struct(F.col("u").alias("a"), F.col("m").alias("b")))).alias("e"))
                        .select("e.a", "e.b").where("a <> b").distinct())

@@ -86,6 +86,12 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_around_a_node_with_most_links(spark):
+    links = [(5000, i) for i in range(5001, 8000)] + [(i, i + 1) for i in range(1000, 1020)] + [(1020, 7999), (3, 4)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {node: 3 if node < 5 else 1000 for link in links for node in link}
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dirs):
     import corpus_pipeline
 
