@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curata.llm.frames import stored
 from curata.llm.ngram_join import join_similar
-from curata.llm.packing import pack_documents
+from curata.llm.packing import join_sequences, pack_documents
 from curata.llm.quality_votes import judge_quality
 from curata.llm.toxicity import fit_toxicity, score_toxicity
 from curata.sources.tables import read_table
@@ -42,8 +42,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2,048."""
-    return pack_documents(docs)
+    """The tokens of all documents in training sequences of 2,048, one row each."""
+    return join_sequences(pack_documents(docs))
 
 
 STAGES = [

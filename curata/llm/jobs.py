@@ -60,4 +60,4 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of 2,048."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+    return packing.packing_table(read_table(spark, data_dir, "documents"))

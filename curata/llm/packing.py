@@ -7,7 +7,6 @@ their rank among the pieces of their length.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,7 +29,8 @@ def cut_into_pieces(docs: DataFrame, definition, capacity: int = CAPACITY) -> Da
     """Tokenise whole texts and cut those longer than a sequence.
 
     docs: ``doc_id``, ``text``; other columns are ignored.  A null or empty text has the
-    separator as its only token.  Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
+    separator as its only token.  Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``
+    (4 bytes a token, little endian).
     """
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = tokenizer(definition.value, BatchBpe)
@@ -39,13 +39,13 @@ def cut_into_pieces(docs: DataFrame, definition, capacity: int = CAPACITY) -> Da
                 rows = []
                 for doc_id, encoded in zip(group["doc_id"], bpe.encode_all(group["text"].tolist())):
                     ids = encoded + SEPARATOR
-                    rows += [(doc_id, start // capacity, start, len(own) // 4, zlib.crc32(own))
+                    rows += [(doc_id, start // capacity, start, len(own) // 4, own)
                              for start in range(0, len(ids) // 4, capacity)
                              for own in [ids[4 * start:4 * (start + capacity)]]]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def plan_slots(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple]:
@@ -102,9 +102,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of each document with its place in a sequence; no rows give no rows.
+    """One row per piece of each document with its ``ids`` and its place in a sequence.
 
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur; no rows give no rows.
     """
     definition = load_definition(docs.sparkSession, tokenizer_path)
     return pack(stored(cut_into_pieces(docs, definition, capacity)), capacity)
+
+
+def join_sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences: one row per ``sequence_id`` with its ``ids``, ``length`` and ``pieces``.
+
+    packed: what ``pack_documents`` returns.  ``ids`` has 4 bytes a token, little endian, and at
+    most the capacity; ``pieces`` tells in order which part of which document stands where.
+    """
+    place = ["offset", "length", "doc_id", "piece", "start"]
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*place, "ids"))).alias("parts"))
+    ids = F.aggregate("parts", F.lit(b""), lambda before, part: F.concat(before, part["ids"]))
+    return parts.select("sequence_id", ids.alias("ids"), F.transform("parts", lambda part: F.struct(
+        *[part[c].alias(c) for c in place])).alias("pieces")).select(
+        "sequence_id", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", "pieces")
+
+
+def packing_table(docs: DataFrame) -> DataFrame:
+    """The place of every piece, with a digest of its ids."""
+    return pack_documents(docs).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -119,7 +119,7 @@ def test_bpe_equals_the_tokenizers_library(docs):
 
 
 def test_packing_fills_sequences_without_gaps(docs):
-    rows = packing.pack_documents(docs).toPandas()
+    rows = packing.packing_table(docs).toPandas()
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own = bpe.WordBpe(open(path, encoding="utf-8").read())
     ids = {r.doc_id: own.encode(r.text) + bytes(4) for r in docs.collect()}
@@ -132,6 +132,23 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert packing.pack_documents(nothing(docs)).count() == 0
 
 
+def test_packed_sequences_hold_every_token(spark):
+    docs = spark.createDataFrame([(1, "a b " * 3000), (2, None), (3, "x y z"), (3, "x y z"), (None, "b")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own = bpe.WordBpe(open(path, encoding="utf-8").read())
+    found = collections.defaultdict(list)
+    for row in packing.join_sequences(packing.pack_documents(docs)).collect():
+        assert len(row.ids) == 4 * row.length == 4 * sum(p.length for p in row.pieces) <= 4 * 2048
+        for p in row.pieces:
+            found[p.doc_id, p.start].append(bytes(row.ids[4 * p.offset:4 * (p.offset + p.length)]))
+    texts = collections.defaultdict(list)
+    for (doc_id, _), pieces in sorted(found.items(), key=lambda item: item[0][1]):
+        texts[doc_id].append(pieces)
+    whole = {doc_id: [b"".join(x) for x in zip(*pieces)] for doc_id, pieces in texts.items()}
+    ids = {t: own.encode(t) + bytes(4) for t in ("a b " * 3000, None, "x y z", "b")}
+    assert whole == {1: [ids["a b " * 3000]], 2: [ids[None]], 3: [ids["x y z"]] * 2, None: [ids["b"]]}
+
+
 def test_packing_plan_covers_every_piece_once():
     counts = {7: 1000, 5: 333, 3: 10, 10: 4, 1: 2}
     places = collections.Counter()
