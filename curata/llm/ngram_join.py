@@ -4,7 +4,7 @@ Sets that can be similar enough are brought together without comparing all: sets
 form a band, whose hash range is cut into more parts than two linked sets can differ in, so
 that they agree on a whole part at least.  What shares a part is compared inside size-banded
 tiles: hashed bitmaps bound the overlap of two sets from above by counting bits, and only what
-passes is intersected exactly.  No link is missed, and equal sets are compared once.
+passes is intersected exactly.  No link is missed, and two sets are compared in one tile only.
 """
 
 from __future__ import annotations
@@ -138,7 +138,8 @@ def tile_members(members: DataFrame, percent: int) -> DataFrame:
     """Give each member (``set_id``, ``n_grams``, ``near``, ...) the tiles in which it is compared.
 
     A small group ``near`` is one tile.  A large one is cut by size band and hash, and each cut
-    meets those of its own and the neighbouring bands.
+    meets those of its own and the neighbouring bands.  Members of a tile are compared when their
+    ``side`` differs: where two cuts meet, each is a side, else each member is one.
     """
     band = F.udf(lambda size: band_of(size, percent), "int")
     sizes = members.select("near", "n_grams").groupBy("near", "n_grams").agg(F.sum("n_grams").alias("grams"))
@@ -153,20 +154,27 @@ def tile_members(members: DataFrame, percent: int) -> DataFrame:
     alone = F.array(F.struct(side(F.lit(0), F.lit(0)).alias("low"), side(F.lit(0), F.lit(0)).alias("high")))
     return (members.join(cuts, "near").withColumn("band", band("n_grams")).withColumn("cut", cut)
             .withColumn("tile", F.explode(F.when(F.col("cuts") == 1, alone).otherwise(both)))
+            .withColumn("side", F.when(F.col("tile.low") == F.col("tile.high"), F.col("set_id"))
+                        .otherwise((own == F.col("tile.high")).cast("long")))
             .withColumn("tile", F.xxhash64("near", "tile")).drop("near", "cuts", "band", "cut"))
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, ordered by size, the place of the first one that links lead to."""
+def linked_sets(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, ordered by size: the place of the first one that links lead to, and its links.
+
+    Only sets of different sides are compared; a link counts as often as the other set has copies.
+    """
     sizes = np.array([len(s) for s in sets])
     bits = 1 << max(6, int(2 * sizes[-1]).bit_length())
     maps = np.zeros((len(sets), bits // 8), np.uint8)
     for row, grams in zip(maps, sets):  # a bit is set where an odd number of grams fall
         row[:] = np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
-    maps, root = maps.view(np.uint64), np.arange(len(sets))
-    for i, grams in enumerate(sets):
+    maps, root, links = maps.view(np.uint64), np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places, held = np.split(places, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+    for i, own in enumerate(places):
         end = np.searchsorted(sizes, 100 * sizes[i] // percent, "right")
-        near = i + 1 + np.flatnonzero(root[i + 1:end] != root[i])
+        near = i + 1 + np.flatnonzero(sides[i + 1:end] != sides[i])
         if not len(near):
             continue
         # sets differ in as many grams as bits at least
@@ -175,47 +183,51 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         near = near[100 * most >= percent * (total - most)]
         if not len(near):
             continue
-        others = np.concatenate([sets[j] for j in near])
-        held = grams[np.minimum(np.searchsorted(grams, others), len(grams) - 1)] == others
-        shared = np.add.reduceat(held, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        held[own] = True
+        shared = np.add.reduceat(held[np.concatenate([places[j] for j in near])], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        held[own] = False
         linked = near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
-        if len(linked):
+        links[i] += copies[linked].sum()
+        links[linked] += copies[i]
+        if (root[linked] != root[i]).any():
             joined = np.isin(root, np.append(root[linked], root[i]))
             root[joined] = root[joined].min()
-    return root
+    return root, links
 
 
 def tile_links(n: int, percent: int) -> Callable:
     """Compare the texts of each tile, which come one tile after the other."""
-    def compared(tile: dict[int, np.ndarray]) -> pd.DataFrame:
-        ids = np.array(sorted(tile, key=lambda s: len(tile[s])), np.int64)
-        root = linked_sets([tile[s] for s in ids], percent)
-        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+    def compared(tile: dict[int, tuple]) -> Iterator[pd.DataFrame]:
+        if len({side for _, _, side in tile.values()}) < 2:
+            return
+        ids = np.array(sorted(tile, key=lambda s: len(tile[s][0])), np.int64)
+        sets, copies, sides = zip(*[tile[s] for s in ids])
+        root, links = linked_sets(sets, np.array(copies), np.array(sides), percent)
+        yield pd.DataFrame({"a": ids, "b": ids[root], "links": links})[links > 0]
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, tile = None, {}
         for part in parts:
-            for key, own, text in zip(part["tile"], part["set_id"], part["text"]):
+            for key, own, copies, side, text in zip(*[part[c] for c in ("tile", "set_id", "copies", "side", "text")]):
                 if key != now:
-                    if len(tile) > 1:
-                        yield compared(tile)
+                    yield from compared(tile)
                     now, tile = key, {}
                 grams = gram_set(text, n)
                 if set_id(grams) == own:  # else another text under the same doc_id
-                    tile[own] = grams
-        if len(tile) > 1:
-            yield compared(tile)
+                    tile[own] = grams, copies, side
+        yield from compared(tile)
 
     return run
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``.
 
     docs: ``doc_id`` (long), ``text``; other columns are ignored.  Two texts are linked when their
     sets of word n-grams share at least ``percent`` per cent of their union; ``component_id`` is
-    the smallest doc_id that links lead to, or the row's own.  A null or blank text has no
-    grams and no links; repeated rows are linked like any equal texts.
+    the smallest doc_id that links lead to, or the row's own; ``n_links`` counts the other rows
+    linked with this one.  A null or blank text has no grams and no links; repeated rows are
+    linked like any equal texts.
     """
     def measured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -226,17 +238,22 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     own = docs.select(F.col("doc_id").cast("long"), "text")
     sets = stored(own.mapInPandas(measured, "doc_id long, n_shingles long, set_id long"))
     first = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_grams"))
+        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_grams"), F.count("*").alias("copies"))
 
     near = connected_components(links_by_part(own, n, percent))
     members = near.select(F.col("node").alias("set_id"), F.col("component").alias("near")).join(first, "set_id")
-    texts = own.join(tile_members(members, percent), F.col("doc_id").eqNullSafe(F.col("first_doc"))).select("tile", "set_id", "text")
-    links = texts.repartition("tile").sortWithinPartitions("tile").mapInPandas(tile_links(n, percent), "a long, b long")
+    texts = own.join(tile_members(members, percent), F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
+        "tile", "set_id", "copies", "side", "text")
+    links = stored(texts.repartition("tile").sortWithinPartitions("tile").mapInPandas(
+        tile_links(n, percent), "a long, b long, links long"))
+    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
 
     found = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    classes = stored(first.join(found, "set_id", "left").select(
-        "set_id", "first_doc", F.coalesce("component", "set_id").alias("component")))
+    classes = stored(first.join(found, "set_id", "left").join(counts, "set_id", "left").select(
+        "set_id", "first_doc", F.coalesce("component", "set_id").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     least = classes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_set = classes.join(least, "component").select("set_id", "component_id")
+    by_set = classes.join(least, "component").select("set_id", "component_id", "n_links")
     return sets.join(by_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

@@ -55,14 +55,16 @@ def similar_by_all_pairs(rows, n, percent):
     for i, text in rows:
         w = (text or "").encode().lower().split()
         sets[i] = {tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))} if w else set()
-    component = {i: i for i in sets}
+    component, links = {i: i for i in sets}, collections.Counter()
     for i in sets:
         for j in sets:
             both = len(sets[i] & sets[j])
-            if i < j and both and 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both) and component[i] != component[j]:
+            linked = i != j and both and 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both)
+            links[i] += bool(linked)
+            if linked and component[i] != component[j]:
                 low, high = sorted((component[i], component[j]))
                 component = {k: low if c == high else c for k, c in component.items()}
-    return {(i, len(sets[i]), component[i]) for i in sets}
+    return {(i, len(sets[i]), component[i], links[i]) for i in sets}
 
 
 @pytest.mark.parametrize("n, percent", [(4, 85), (5, 80)])
@@ -86,6 +88,7 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_GRAMS", 300)
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join(base[:30] + [f"v{i}"] + base[30:60 - i % 7])) for i in range(40)]
+    rows += [(i + 40, text) for i, text in rows[:9]]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert set(map(tuple, ngram_join.join_similar(docs, 2, 80).collect())) == similar_by_all_pairs(rows, 2, 80)
 
