@@ -20,6 +20,8 @@ from curata.llm.frames import rank_within, stored
 
 #: Each dimension has 2 ** BITS steps; three dimensions then make 4,096 cells at any size.
 BITS = 4
+#: Rows of a shard that are written together.
+RUN_ROWS = 100_000
 
 
 def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -55,7 +57,7 @@ def curve_cell(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Itera
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """One row per row of ``docs`` with its ``shard`` and its place (``slot``) in it.
 
-    docs: ``doc_id``, ``text``, ``source``, ``lang``; other columns are ignored.  Shards hold
+    docs: ``doc_id``, ``text``, ``source``, ``lang``; all columns go along in ``document``.  Shards hold
     runs of the curve whose row counts differ by one at most.  Also returned: ``size`` (bytes
     of UTF-8 text plus 8), ``text_crc32`` and ``cell``.  A null text is empty; a null source
     or language is a value of its own; repeated rows each get a slot; no rows give no rows.
@@ -66,7 +68,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     log_size = F.least(F.floor(F.log2(F.octet_length(text) + F.lit(1))), F.lit(top))
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                               F.crc32(text.cast("binary")).alias("text_crc32"),
-                              curve_cell(step("source"), step("lang"), log_size).alias("cell")))
+                              curve_cell(step("source"), step("lang"), log_size).alias("cell"),
+                              F.struct(*docs.columns).alias("document")))
     # at most 4,096 rows, whatever the input's size
     order = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("cell").count()
@@ -77,17 +80,24 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")  # of the shard
     return (rank_within(rows, "cell", ["doc_id", "text_crc32"]).join(F.broadcast(starts), "cell")
             .withColumn("place", place).withColumn("shard", F.expr(f"place * {shards} div total").cast("int"))
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("place") - first).alias("slot"), "cell"))
+            .select("doc_id", "size", "text_crc32", "shard", (F.col("place") - first).alias("slot"), "cell", "document"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents as Parquet with one folder per shard, in curve order inside it."""
-    rows = docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = 24) -> DataFrame:
+    """Write the documents as Parquet with one folder per shard, in curve order, and read them back.
 
-
-def shard_table(docs: DataFrame) -> DataFrame:
-    """The shard and slot of every document, with the law that the shard sizes follow."""
-    return shard_documents(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    ``path`` must not exist.  Every row of ``docs`` is written once, whatever its doc_id.
+    """
+    placed = shard_documents(docs, shards).select("shard", "slot", "cell", "document")
+    (placed.repartition("shard", F.floor(F.col("slot") / RUN_ROWS)).sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def shard_table(docs: DataFrame, path: str) -> DataFrame:
+    """The shard and slot of every document written to ``path``, with the law that the shard sizes follow."""
+    text = F.coalesce("document.text", F.lit(""))
+    return write_shards(docs, path).select(
+        "document.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "cell")

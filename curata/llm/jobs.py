@@ -38,8 +38,9 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, near others of like length, source and language."""
-    return hilbert_shards.shard_table(read_table(spark, data_dir, "documents"))
+    """Write all documents to shards of like length, source and language in the shared folder, and list them."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shards/{uuid.uuid4().hex}"
+    return hilbert_shards.shard_table(read_table(spark, data_dir, "documents"), path)
 
 
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

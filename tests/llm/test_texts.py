@@ -174,6 +174,17 @@ def test_shards_are_even_and_gapless(docs):
     assert hilbert_shards.shard_documents(nothing(docs)).count() == 0
 
 
+def test_every_row_is_written_to_one_shard(spark, tmp_path):
+    rows = [(None, "a", "s", "en"), (None, "a", "s", "en"), (None, "b", None, None), (1, "c", "s", "en"), (1, "c", "s", "en"), (1, None, "t", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    written = hilbert_shards.write_shards(docs, str(tmp_path / "shards"), 3).collect()
+    assert collections.Counter(tuple(r.document) for r in written) == collections.Counter(rows)
+    assert sorted((r.shard, r.slot) for r in written) == [(shard, slot) for shard in range(3) for slot in range(2)]
+    table = hilbert_shards.shard_table(docs, str(tmp_path / "table")).collect()
+    assert collections.Counter((r.doc_id, r.size) for r in table) == collections.Counter((i, len(t or "") + 8) for i, t, _, _ in rows)
+    assert hilbert_shards.shard_table(nothing(docs), str(tmp_path / "none")).count() == 0
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     points = np.array([[a, b, c] for a in range(16) for b in range(16) for c in range(16)])
     index = hilbert_shards.hilbert_index(points, 4)
