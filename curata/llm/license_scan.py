@@ -50,12 +50,13 @@ def template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """The license spans of each document, with the document's number of words.
+    """The license spans of each row of ``docs``, with its number of words.
 
     docs: ``doc_id``, ``text``; other columns are ignored.  Returns ``doc_id``, ``n_words`` and
     ``spans``: structs of ``label``, ``exact`` (a phrase, word for word), ``start`` (the first
     word's place), ``words`` and ``cover`` (0 to 1).  Documents without licenses have no spans;
-    a null text is empty.  Rows that repeat exactly are one document.
+    a null text is empty.  Rows with equal doc_id and text are scanned as one and returned as
+    often as they occur.
     """
     places = template_places(docs.sparkSession, phrases, notices)
     lower = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
@@ -84,7 +85,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     verified = F.when(F.col("exact"), cover == 1).otherwise(cover >= LEAST_COVER)
     span = F.struct("label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"),
                     (F.col("template_words") + F.col("last") - F.col("start")).alias("words"), cover.alias("cover"))
-    return spans.groupBy(*document).agg(F.sort_array(F.collect_list(F.when(verified, span))).alias("spans")).drop("version")
+    found = spans.groupBy(*document).agg(F.sort_array(F.collect_list(F.when(verified, span))).alias("spans"))
+    rows = docs.groupBy(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_version")).agg(F.count("*").cast("int").alias("copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version"))
+    return found.join(rows, same).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
+        "doc_id", "n_words", "spans")
 
 
 def license_table(docs: DataFrame) -> DataFrame:

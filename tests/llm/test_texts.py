@@ -43,6 +43,12 @@ def test_license_phrases_match_a_word_by_word_search(docs):
     assert license_scan.license_table(nothing(docs)).count() == 0
 
 
+def test_repeated_rows_are_each_scanned(spark):
+    rows = [(None, "mit license"), (None, "mit license"), (None, None), (None, None), (1, "cc by"), (1, "cc by"), (1, "x")]
+    got = license_scan.license_table(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter((r.doc_id, r.labels) for r in got) == {(None, "mit"): 2, (None, ""): 2, (1, "cc-by"): 2, (1, ""): 1}
+
+
 def test_notice_with_an_inserted_word_is_found(spark):
     text = "x " + license_scan.NOTICES["mit-notice"].replace("charge", "any charge at all")
     row = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, "free software")], "doc_id long, text string"))
