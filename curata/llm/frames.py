@@ -44,6 +44,21 @@ def rank_within(rows: DataFrame, group: str, order: list[str], name: str = "rank
             .drop("_salt", "_group", "_part", "_before", "_place"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add the columns of ``groups``, one row per ``key``, to the ``rows`` of each group.
+
+    size: the column of ``groups`` that counts a group's rows.  Groups with more than one in
+    ``HUB_SHARE`` of all rows are sent to every task, so that their rows stay where they are.
+    There are under ``HUB_SHARE`` of them, and together they are no larger than as many
+    average rows.  Both tables are read twice: pass stored ones.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    is_hub = F.col(size) * HUB_SHARE > total
+    hubs = F.broadcast(groups.where(is_hub))
+    return rows.join(hubs, key).unionByName(
+        rows.join(hubs.select(key), key, "left_anti").join(groups.where(~is_hub), key))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, cover_tree, hilbert_shards, license_scan, ngram_join, packing, quality_votes, toxicity, warc
+from curata.llm import (bpe, chunk_recipes, cover_tree, hilbert_shards, license_scan, ngram_join, packing, quality_votes,
+                        toxicity, warc)
 from curata.session import checkpoint_dir
 from curata.sources.tables import read_table
 
@@ -62,3 +63,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of 2,048."""
     return packing.packing_table(read_table(spark, data_dir, "documents"))
+
+
+def find_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with exactly the same text, and the one of each group that stays."""
+    return chunk_recipes.copies_table(read_table(spark, data_dir, "documents"))
