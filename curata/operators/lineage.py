@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import is_empty, nonempty_or_null, strip_unicode
+from curata.operators.ranking import with_previous
 from curata.schemas import REF
 
 DEFAULT_CATALOG = "nessie"
@@ -156,14 +157,12 @@ def resolve_run_datasets(runs: DataFrame, datasets: DataFrame, snapshots: DataFr
 
 def snapshot_reproducibility(runs: DataFrame) -> DataFrame:
     """Each finetune run against the previous finetune run of its experiment."""
-    w = Window.partitionBy("experiment_name").orderBy("created_at", "run_id")
     ft = runs.filter(F.col("task_type") == "finetune").select(
         "run_id", "experiment_name", "created_at",
         strip_unicode(F.col("train_lakehouse_ref.snapshot_id")).alias("snap"))
-    paired = ft.select("run_id", "snap",
-                       F.lag("run_id").over(w).alias("previous_run_id"),
-                       F.lag("snap").over(w).alias("prev_snap")) \
-        .filter(F.col("previous_run_id").isNotNull())
+    pair = with_previous(ft, [F.col("created_at"), F.col("run_id")], F.struct("run_id", "snap"), 1, "pair", "experiment_name")
+    paired = pair.filter(F.size("pair") == 2).select(
+        "run_id", "snap", F.col("pair")[0]["run_id"].alias("previous_run_id"), F.col("pair")[0]["snap"].alias("prev_snap"))
     verdict = (F.when(is_empty(F.col("snap")) | is_empty(F.col("prev_snap")), F.lit("missing"))
                .when(F.col("snap") == F.col("prev_snap"), F.lit("reproducible"))
                .otherwise(F.lit("mismatch")))

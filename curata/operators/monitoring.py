@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curata.functions.numeric import round_half_up, sanitize
 from curata.operators.ledger import IN_PROGRESS, distinct_events, latest_metric, ML_SCORE_THRESHOLD
+from curata.operators.ranking import with_previous
 
 
 def _scores(results: DataFrame) -> DataFrame:
@@ -37,9 +38,7 @@ def release_decisions(results: DataFrame, events: DataFrame, threshold: float =
 def score_degradation(runs: DataFrame, results: DataFrame, stat: str = "mean", limit: float = 0.5) -> DataFrame:
     """Mean (or median) score over each scored run and up to four previous scored runs of its experiment."""
     scored = runs.select("run_id", "experiment_name", "created_at").join(_scores(results), "run_id")
-    w = Window.partitionBy("experiment_name").orderBy("created_at", "run_id").rowsBetween(-4, 0)
-    window_scores = F.collect_list("ml_score").over(w)
-    with_win = scored.select("run_id", "experiment_name", window_scores.alias("_w"))
+    with_win = with_previous(scored, [F.col("created_at"), F.col("run_id")], F.col("ml_score"), 4, "_w", "experiment_name")
     n = F.size("_w")
     if stat == "mean":
         value = F.aggregate("_w", F.lit(0.0), lambda a, x: a + x) / n

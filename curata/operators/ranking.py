@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Ranges that the rows are split into; a power of two.
 RANGES = 256
+#: Neighbouring rows that are looked at together.
+STRETCH = 10_000
 
 
 def newest_first(timestamp: str) -> list[Column]:
@@ -49,3 +51,19 @@ def positions(df: DataFrame, order: list[Column], name: str = "position", within
     return (ranged.withColumn("place", place)
             .join(starts, F.col("group").eqNullSafe(F.col("g")) & (F.col("range") == F.col("r")))
             .select("row.*", (F.col("before") + F.col("place")).alias(name)))
+
+
+def with_previous(df: DataFrame, order: list[Column], value: Column, before: int, name: str, within: str) -> DataFrame:
+    """Add ``name``: ``value`` of up to ``before`` rows of the same group ahead in ``order``, then the row's own.
+
+    Every stretch of a group's rows also gets the last rows of the one before it, so a large group is
+    worked through in many tasks.  ``value`` must not be null.  ``df`` is read as in ``positions``.
+    """
+    at = F.col("at")
+    first, last = F.floor((at - 1) / STRETCH), F.floor((at - 1 + before) / STRETCH)
+    placed = positions(df.select(F.struct("*").alias("row"), F.col(within).alias("group"), value.alias("value"),
+                                 F.struct(*order).alias("order")), [F.col("order")], "at", within="group")
+    lent = placed.withColumn("own", first).withColumn("stretch", F.explode(F.sequence(first, last)))
+    recent = Window.partitionBy("group", "stretch").orderBy("at").rowsBetween(-before, 0)
+    return lent.withColumn("values", F.collect_list("value").over(recent)).where("own = stretch") \
+        .select("row.*", F.col("values").alias(name))

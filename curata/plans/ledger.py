@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.operators import governance, submissions, timelines
 from curata.operators import ledger as L
 from curata.operators import lineage as G
-from curata.operators import submissions
+from curata.plans.audit import data_audit
 from curata.plans.clock import AS_OF
+from curata.plans.reports import release_decisions, training_metrics
 from curata.schemas import TABLES
 from curata.sources import layers
 from curata.sources.tables import Tables
@@ -176,3 +178,36 @@ def resolve_run_datasets(spark: SparkSession, data_dir: str, lakehouse: bool = T
 def snapshot_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each finetune run trained on the same snapshot as its experiment's previous one."""
     return G.snapshot_reproducibility(Tables(spark, data_dir).runs)
+
+
+def result_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status each run had when a result was posted."""
+    t = Tables(spark, data_dir)
+    return timelines.result_statuses(t.run_results, t.run_events)
+
+
+def release_models(spark: SparkSession, data_dir: str, threshold: float = L.ML_SCORE_THRESHOLD) -> DataFrame:
+    """The release stage of every registered model version."""
+    t = Tables(spark, data_dir)
+    return governance.release_models(t.runs, t.run_events, t.run_results, threshold)
+
+
+def run_release_models(spark: SparkSession, data_dir: str, registry_root: str, tags_root: str,
+                       registry: tuple[str, str] = ("models", "stages"), tags: tuple[str, str] = ("models", "tags")) -> None:
+    """Replace the table of stages, and write the deployment tag of decided versions over the other tags.
+
+    registry, tags: namespace and name of the two tables.  Running again changes no row.
+    """
+    t = Tables(spark, data_dir)
+    released = release_models(spark, data_dir)
+    wanted = governance.release_tags(released, governance.versioned_runs(t.runs, t.run_events))
+    layers.replace_table(released, registry_root, *registry)
+    known = spark.table(".".join(tags)) if spark.catalog.tableExists(".".join(tags)) else t.run_tags
+    layers.replace_table(L.upsert_tags(known, wanted).drop("change"), tags_root, *tags)
+
+
+def model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One governance record per trained model version."""
+    t = Tables(spark, data_dir)
+    return governance.model_cards(model_versions(spark, data_dir), t.runs, t.datasets, t.snapshots, data_audit(spark, data_dir),
+                                  training_metrics(spark, data_dir), release_decisions(spark, data_dir))

@@ -26,11 +26,35 @@ def run_bronze_ingest(spark: SparkSession, qa_lines: DataFrame, datasets: DataFr
                       now: dt.datetime, namespace: str = "bronze", table: str = "rag_qa") -> DataFrame:
     """Append the batch to Bronze (partitioned by source and batch), publish the table, and
     return rejected-line counts per source and batch."""
-    layers.append_layer(M.bronze_records(qa_lines, datasets, now), bronze_path, ["source_id", "batch_id"])
-    layers.publish_table(spark, namespace, table, bronze_path, BRONZE, ["source_id", "batch_id"])
+    records, batch = M.bronze_records(qa_lines, datasets, now), ["source_id", "batch_id"]
+    layers.append_layer(records, bronze_path, batch)
+    name = f"`{namespace}`.`{table}`"
+    if spark.catalog.tableExists(name):
+        layers.change_partitions(records.select(*batch).distinct(), name, "ADD IF NOT EXISTS")
+    else:
+        layers.publish_table(spark, namespace, table, bronze_path, BRONZE, batch)
     return M.rejected_lines(qa_lines, datasets)
 
 
+def retention_cleanup(spark: SparkSession, data_dir: str, now=AS_OF, days: int = 30) -> DataFrame:
+    """The Bronze rows that stay once the batches past the retention period are gone."""
+    expired = expired_batches(spark, data_dir, now, days).select("source_id", "batch_id")
+    return bronze_ingest(spark, data_dir, now).drop("ingestion_ts").join(expired, ["source_id", "batch_id"], "left_anti") \
+        .select("line_id", "question", "answer", "context", "source_id", "batch_id")
+
+
+def run_retention_cleanup(qa_lines: DataFrame, datasets: DataFrame, now: dt.datetime, days: int = 30, namespace: str = "bronze",
+                          table: str = "rag_qa") -> DataFrame:
+    """Take expired batches out of the Bronze table and return them, one row each.
+
+    Their files are no longer read and are left for the storage's owner to remove; a later ingest does not
+    bring them back.
+    """
+    expired = M.expired_batches(qa_lines, datasets, now, days)
+    layers.change_partitions(expired.select("source_id", "batch_id"), f"`{namespace}`.`{table}`", "DROP IF EXISTS")
+    return expired
+
+
 def silver_transform(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame:
     """Silver rows trimmed from Bronze, or no rows when the quality gate fails."""
     return M.gated_silver(bronze_ingest(spark, data_dir, now))

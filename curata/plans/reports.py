@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.operators import monitoring as M
 from curata.operators import reports as R
+from curata.operators import spread, timelines
+from curata.session import checkpoint_dir
 from curata.sources import layers
 from curata.sources.tables import Tables
 
@@ -105,3 +110,21 @@ def run_results_export(spark: SparkSession, data_dir: str, csv_path: str) -> Non
     names = export.select(F.explode(F.map_keys("metrics")).alias("name")).distinct().orderBy("name").collect()
     layers.export_csv(export.select("run_id", "model_name", "model_id", "task_type", "date",
                                     *[F.col("metrics")[n.name].alias(n.name) for n in names]), csv_path)
+
+
+def stage_load(spark: SparkSession, data_dir: str, until: dt.datetime | None = None) -> DataFrame:
+    """The most runs that were in each stage at once, day by day."""
+    return timelines.stage_load(Tables(spark, data_dir).run_events, until)
+
+
+def run_daily_summaries(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store one summary of the judge scores per model, metric and day."""
+    t = Tables(spark, data_dir)
+    layers.write_new(spread.daily_summaries(t.sample_scores, t.runs), path)
+
+
+def model_score_spread(spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Number, mean and percentiles of each model's judge scores over a period, read from stored summaries."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/score-summaries-{uuid.uuid4().hex}"
+    run_daily_summaries(spark, data_dir, path)
+    return spread.score_spread(layers.read_layer(spark, path), first_day, last_day)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Partitions that one catalog statement names.
+PARTITIONS_AT_ONCE = 500
+
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a whole Parquet layer (with its schema, so partition values keep their type)."""
@@ -86,6 +90,18 @@ def publish_table(spark: SparkSession, namespace: str, table: str, path: str,
     return f"{namespace}.{table}"
 
 
+def change_partitions(parts: DataFrame, name: str, change: str) -> None:
+    """Apply ``change``, 'ADD IF NOT EXISTS' or 'DROP IF EXISTS', to the partitions of table ``name``.
+
+    parts: one row per partition, with its columns.  Only the catalog changes: files stay where they are.
+    """
+    quoted = lambda value: "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    specs = (f"({', '.join(f'`{k}` = {quoted(v)}' for k, v in row.asDict().items())})" for row in parts.toLocalIterator())
+    separator = " " if change.startswith("ADD") else ", "
+    while some := list(islice(specs, PARTITIONS_AT_ONCE)):
+        parts.sparkSession.sql(f"ALTER TABLE {name} {change} " + separator.join(f"PARTITION {spec}" for spec in some))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header and no index column, in a new folder (one part file per task)."""
     df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)

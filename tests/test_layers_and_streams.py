@@ -15,6 +15,7 @@ from curata.operators.datasets import dataset_fingerprints
 from curata.plans import medallion as PM
 from curata.schemas import BRONZE, TABLES
 from curata.streaming import jobs as S
+from curata.streaming.run_state import add_to_ranges
 from tests.rows import table
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -94,24 +95,96 @@ def test_stream_bronze_equals_batch_and_restarts(spark, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
 
 
-def test_stream_status_and_silences_equal_batch(spark, tmp_path, data_dirs):
+def parts_in_order_of_time(events, parts: int):
+    """Events in the order in which they would arrive, cut into ``parts``; some come twice, some late."""
+    rows = events.toPandas().sort_values("ts", kind="stable").reset_index(drop=True)
+    late = rows.index.to_numpy() + (rows.index.to_numpy() % 7 == 0) * 25
+    rows = rows.iloc[late.argsort(kind="stable")]
+    size = -(-len(rows) // parts)
+    return [pd.concat([rows.iloc[max(0, i - 20):i], rows.iloc[i:i + size]]) for i in range(0, len(rows), size)]
+
+
+def test_status_stream_equals_batch_after_restarts(spark, tmp_path, data_dirs):
     from curata.operators.ledger import current_status
-    d = data_dirs["sf0.001"]
-    events = spark.read.schema(TABLES["run_events"]).parquet(d + "/run_events.parquet")
-    landing = str(tmp_path / "events")
-    events.filter("run_id % 2 = 0").write.parquet(landing + "/a")
-    changes = str(tmp_path / "changes")
+    events = spark.read.schema(TABLES["run_events"]).parquet(data_dirs["sf0.001"] + "/run_events.parquet")
+    landing, changes = str(tmp_path / "events"), str(tmp_path / "changes")
+    events.filter("run_id % 2 = 0 and seq % 3 <> 1").write.parquet(landing + "/a")
+    S.start_status_stream(spark, landing + "/*", changes, changes + "-ckpt").awaitTermination()
+    first = spark.read.parquet(changes).count()
+    events.filter("run_id % 2 = 0 and seq % 3 = 0").write.parquet(landing + "/b")      # repeats only
     S.start_status_stream(spark, landing + "/*", changes, changes + "-ckpt").awaitTermination()
-    events.filter("run_id % 2 = 1").write.parquet(landing + "/b")
-    events.filter("run_id % 3 = 0").write.parquet(landing + "/c")      # repeated deliveries
+    assert spark.read.parquet(changes).count() == first
+    events.filter("run_id % 2 = 1 or seq % 3 <> 2").write.parquet(landing + "/c")
     S.start_status_stream(spark, landing + "/*", changes, changes + "-ckpt").awaitTermination()
     streamed = S.current_from_changes(spark.read.parquet(changes))
     assert sorted(streamed.collect()) == sorted(current_status(events).select(*streamed.columns).collect())
-    base = str(tmp_path / "sil")
-    S.start_silence_stream(spark, landing + "/*", base + "-log", base + "-alerts", base + "-ckpt", NOW) \
-        .awaitTermination()
-    alerts = S.alerts_from_log(spark.read.parquet(base + "-alerts"))
-    assert sorted(alerts.collect()) == sorted(S.silences(events, NOW).collect())
+
+
+def test_seen_numbers_are_kept_as_ranges():
+    assert add_to_ranges([], [3, 1, 2, 2]) == [(1, 3)]
+    assert add_to_ranges([(1, 3), (7, 9)], [5, 12]) == [(1, 3), (5, 5), (7, 9), (12, 12)]
+    assert add_to_ranges([(1, 3), (5, 5), (7, 9)], [4, 6, 8]) == [(1, 9)]
+
+
+def test_each_silence_is_reported_once_whatever_the_batches(spark, tmp_path, data_dirs):
+    events = spark.read.schema(TABLES["run_events"]).parquet(data_dirs["sf0.001"] + "/run_events.parquet")
+    landing, alerts, clock = str(tmp_path / "events"), str(tmp_path / "alerts"), str(tmp_path / "clock")
+    parts, seen = parts_in_order_of_time(events, 3), []
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, TABLES["run_events"]).write.parquet(f"{landing}/{number}")
+        S.start_silence_stream(spark, landing + "/*", clock, alerts, alerts + "-ckpt", lateness="60 days",
+                               end=NOW if part is parts[-1] else None).awaitTermination()
+        seen.append(spark.read.parquet(alerts).count())
+    assert 0 < seen[1] < seen[2]      # reported while the stream still runs
+    assert sorted(spark.read.parquet(alerts).collect()) == sorted(S.silences(events, NOW).collect())
+
+
+def test_a_tick_reports_runs_that_fell_silent(spark, tmp_path):
+    events, alerts, clock = str(tmp_path / "events"), str(tmp_path / "alerts"), str(tmp_path / "clock")
+    table(spark, "run_events", [{"run_id": 1, "seq": 1, "ts": NOW, "kind": "status", "status": "training"},
+                                {"run_id": 2, "seq": 1, "ts": NOW, "kind": "status", "status": "completed"}]).write.parquet(events)
+    follow = lambda: S.start_silence_stream(spark, events, clock, alerts, alerts + "-ckpt", lateness="0 seconds").awaitTermination()
+    follow()
+    assert spark.read.schema("run_id long").parquet(alerts).count() == 0
+    S.tick(spark, clock, NOW + dt.timedelta(minutes=6))
+    follow()
+    follow()
+    assert [(r.run_id, r.status) for r in spark.read.parquet(alerts).collect()] == [(1, "training")]
+
+
+def test_results_wait_for_their_run(spark, tmp_path):
+    hour = lambda n: NOW + dt.timedelta(hours=n)
+    results, runs, out, clock = (str(tmp_path / n) for n in ("results", "runs", "out", "clock"))
+
+    def land(path, name, rows):
+        table(spark, name, rows).write.mode("append").parquet(path)
+
+    def follow(end=None):
+        S.start_result_stream(spark, results, runs, clock, out, out + "-ckpt", lateness="1 hour", end=end).awaitTermination()
+        return {(r.result_id, r.verdict) for r in spark.read.schema("result_id long, verdict string").parquet(out).collect()}
+
+    land(results, "run_results", [{"result_id": i, "run_id": i, "metric_name": "m", "created_at": hour(0)} for i in (1, 2, 3, 4)]
+         + [{"result_id": 5, "run_id": 1, "metric_name": "m", "metric_value": float("nan"), "created_at": hour(1)}])
+    land(runs, "runs", [{"run_id": 1, "created_at": hour(-500)}])
+    assert follow() == {(1, "accepted"), (5, "accepted")}
+    land(runs, "runs", [{"run_id": 2, "created_at": hour(24)}, {"run_id": 3, "created_at": hour(25)}])
+    known = follow()
+    assert known == {(1, "accepted"), (5, "accepted"), (2, "accepted")}
+    assert follow(end=hour(1)) == known | {(3, "quarantined"), (4, "quarantined")}
+    assert spark.read.parquet(out).count() == 5
+
+
+def test_expired_batches_leave_the_table_and_stay_away(spark, tmp_path):
+    bronze, ds = str(tmp_path / "bronze"), _datasets(spark)
+    old = _lines(spark, "it's old", [(1, GOOD)], 1).withColumn("landed_at", F.lit(NOW - dt.timedelta(days=40)))
+    new = _lines(spark, "new", [(1, GOOD)], 2)
+    for batch in (old, new):
+        PM.run_bronze_ingest(spark, batch, ds, bronze, NOW, namespace="retention_t", table="qa")
+    assert spark.table("retention_t.qa").count() == 2
+    gone = PM.run_retention_cleanup(old.unionByName(new), ds, NOW, namespace="retention_t", table="qa").collect()
+    assert [r.batch_id for r in gone] == ["it's old"]
+    PM.run_bronze_ingest(spark, _lines(spark, "newer", [(1, GOOD)], 3), ds, bronze, NOW, namespace="retention_t", table="qa")
+    assert sorted(r.batch_id for r in spark.table("retention_t.qa").collect()) == ["new", "newer"]
 
 
 def test_fingerprints_match_file_bytes(spark, data_dirs):
