@@ -19,11 +19,16 @@ _OBJECT_SHAPE = f"(?s)^{JSON_SPACE_CLASS}*\\{{.*\\}}{JSON_SPACE_CLASS}*$"
 def parse(line: Column) -> Column:
     """VARIANT of the line, or null when it is not exactly one JSON value.
 
-    ``try_parse_json`` ignores what follows a complete value.  Inside brackets a second
-    value or other text after the first one makes an invalid array or a longer one.
+    ``try_parse_json`` ignores what follows a complete value.  Inside brackets, other text after the
+    first value makes an invalid array or a longer one, unless it closes the bracket itself.  A line
+    with such a bracket must also be valid inside braces, which that text cannot close.  Where the
+    first closing brace ends the line, nothing can follow a value and the line is parsed as it is.
     """
+    plain = F.instr(line, "}") == F.length(F.rtrim(line))
     only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    return F.when(F.variant_get(only, "$[1]", "variant").isNull(), F.variant_get(only, "$[0]", "variant"))
+    member = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    whole = F.variant_get(only, "$[1]", "variant").isNull() & ((F.instr(line, "]") == 0) | member.isNotNull())
+    return F.when(plain, F.try_parse_json(line)).when(whole, F.variant_get(only, "$[0]", "variant"))
 
 
 def is_object(line: Column, parsed: Column) -> Column:

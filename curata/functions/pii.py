@@ -1,8 +1,7 @@
 """Pattern-based personal-data recognizers run inside the JVM.
 
-Each recognizer is a Java regular expression.  ``find_all`` returns every
-non-overlapping match of a pattern, left to right, with its 1-based character
-position, using only built-in expressions so the scan stays in generated code.
+Each recognizer is a Java regular expression.  A text is read once from left to right; a finding
+begins where no earlier one reaches, and where several recognizers match the first one counts.
 """
 
 from __future__ import annotations
@@ -12,7 +11,9 @@ from pyspark.sql import functions as F
 
 # E-mail address: local part of letters, digits and . _ % + -, then '@', then
 # dot-joined labels of letters, digits and '-', ending in a dot and 2+ letters.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# The search starts only where such a local part can begin, so a long run of letters is read once.
+_LOCAL = "[A-Za-z0-9._%+-]"
+EMAIL_PATTERN = (r"(?:(?<!" + _LOCAL + r")|\G)" + _LOCAL + r"++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 
 # IPv4 address: four dot-joined groups of 1-3 digits, each at most 255, not
 # preceded by a digit or dot, not followed by a digit or by a dot and a digit.
@@ -21,55 +22,32 @@ IPV4_PATTERN = r"(?<![0-9.])" + _OCTET + r"(?:\." + _OCTET + r"){3}(?![0-9]|\.[0
 
 RECOGNIZERS = {"EMAIL": EMAIL_PATTERN, "IPV4": IPV4_PATTERN}
 
-# Cheap necessary conditions checked before each full pattern runs.
-PREFILTERS = {"EMAIL": "@", "IPV4": r"[0-9]\.[0-9]"}
+#: What every text with a finding contains.
+HINT = r"@|[0-9]\.[0-9]"
 
 
-def _may_match(text: Column, entity: str) -> Column:
-    hint = PREFILTERS.get(entity)
-    if hint is None:
-        return F.lit(True)
-    if entity == "EMAIL":
-        return F.instr(text, hint) > 0
-    return F.regexp_like(text, F.lit(hint))
+def count_entities(text: Column) -> Column:
+    """Number of findings in ``text`` (0 for null)."""
+    found = F.regexp_extract_all(text, F.lit("|".join(RECOGNIZERS.values())), 0)
+    return F.when(F.regexp_like(text, F.lit(HINT)), F.size(found)).otherwise(F.lit(0))
 
 
-def count_all(text: Column, entity: str, pattern: str | None = None) -> Column:
-    """Number of non-overlapping matches of a recognizer in ``text`` (0 for null)."""
-    pattern = pattern or RECOGNIZERS[entity]
-    return F.when(text.isNotNull() & _may_match(text, entity),
-                  F.size(F.regexp_extract_all(text, F.lit(pattern), 0))).otherwise(F.lit(0))
+def find_entities(text: Column) -> Column:
+    """Array of ``struct(start int, entity string, value string)``, one for each finding in order.
 
-
-def find_all(text: Column, pattern: str) -> Column:
-    """Array of ``struct(start int, value string)`` for every match of ``pattern`` in ``text``.
-
-    The pattern is wrapped as ``\\G(.*?)(pattern)`` so each match also yields the gap
-    before it; summing gap and match lengths gives exact character positions.
+    Each match also takes in the gap before it; the lengths of gaps and findings add up to positions.
     """
-    wrapped = "(?s)\\G(.*?)(" + pattern + ")"
-    gaps = F.regexp_extract_all(text, F.lit(wrapped), 1)
-    values = F.regexp_extract_all(text, F.lit(wrapped), 2)
-    steps = F.zip_with(gaps, values, lambda g, v: F.length(g) + F.length(v))
-    return F.transform(
-        values,
-        lambda v, i: F.struct(
-            (F.lit(1)
-             + F.aggregate(F.slice(steps, 1, i), F.lit(0), lambda acc, s: acc + s)
-             + F.length(F.element_at(gaps, i + 1))).cast("int").alias("start"),
-            v.alias("value")))
-
-
-def _tagged(matches: Column, entity: str) -> Column:
-    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(entity).alias("entity"),
-                                                   m["value"].alias("value")))
-
-
-def find_entities(text: Column, recognizers: dict[str, str] | None = None) -> Column:
-    """Array of ``struct(start, entity, value)`` over all recognizers, ordered by start."""
-    recognizers = recognizers or RECOGNIZERS
-    empty = F.array().cast("array<struct<start:int,value:string>>")
-    parts = [_tagged(F.when(_may_match(text, entity), find_all(text, pattern)).otherwise(empty), entity)
-             for entity, pattern in recognizers.items()]
-    merged = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return F.array_sort(merged)
+    pattern = r"(?s)\G(.*?)(?:" + "|".join(f"({p})" for p in RECOGNIZERS.values()) + ")"
+    part = lambda group: F.regexp_extract_all(text, F.lit(pattern), group)
+    found = F.arrays_zip(part(1).alias("gap"), *[part(i).alias(entity) for i, entity in enumerate(RECOGNIZERS, 2)])
+
+    def add(done: Column, match: Column) -> Column:
+        entity = F.coalesce(*[F.when(match[e] != "", F.lit(e)) for e in RECOGNIZERS])
+        value = F.concat(*[match[e] for e in RECOGNIZERS])
+        start = done["next"] + F.length(match["gap"])
+        one = F.struct(start.alias("start"), entity.alias("entity"), value.alias("value"))
+        return F.struct((start + F.length(value)).alias("next"), F.concat(done["found"], F.array(one)).alias("found"))
+
+    none = F.array().cast("array<struct<start:int,entity:string,value:string>>")
+    start = F.struct(F.lit(1).alias("next"), none.alias("found"))
+    return F.when(F.regexp_like(text, F.lit(HINT)), F.aggregate(found, start, add)["found"]).otherwise(none)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curata.functions import jsonline as J
 from curata.functions.numeric import is_finite, round_half_up, weighted_sum
-from curata.functions.pii import RECOGNIZERS, count_all, find_entities
+from curata.functions.pii import count_entities, find_entities
 from curata.functions.text import is_unicode_blank
 from curata.operators.lineage import resolve_run_datasets
 from curata.operators.records import QA_FIELDS, parse_lines
@@ -48,8 +48,7 @@ def line_audit(qa_lines: DataFrame) -> DataFrame:
         # absent, null, not a string, or only Unicode white space
         return F.col(f"_{k}").isNull() | is_unicode_blank(F.col(f"_{k}"))
 
-    n_findings = sum((F.when(nonempty(k), count_all(F.col(f"_{k}"), entity)).otherwise(F.lit(0))
-                      for k in QA_FIELDS for entity in RECOGNIZERS), F.lit(0))
+    n_findings = sum((count_entities(F.col(f"_{k}")) for k in QA_FIELDS), F.lit(0))
     return with_fields.select(
         "line_id", "dataset_id", "blank", "is_object",
         sum((nonempty(k).cast("int") for k in QA_FIELDS), F.lit(0)).alias("fields"),
@@ -182,7 +181,7 @@ def severity_scores(runs: DataFrame, scans: DataFrame) -> DataFrame:
     ms = scans.filter(F.col("scanner") == "modelscan").select("run_id", "outcome", "report")
     joined = security_runs(runs).select("run_id", _flag_enabled("modelscan_enabled").alias("enabled")) \
         .join(ms, "run_id", "left")
-    v = F.try_parse_json(F.col("report"))
+    v = J.parse(F.col("report"))
     is_obj = J.is_object(F.col("report"), v)
     issues = F.coalesce(F.try_variant_get(v, "$.issues", "array<variant>"), F.array().cast("array<variant>"))
     sev = F.transform(issues, lambda e: F.upper(F.try_variant_get(e, "$.severity", "string")))
@@ -203,7 +202,7 @@ def dependency_scores(runs: DataFrame, scans: DataFrame) -> DataFrame:
     dep = scans.filter(F.col("scanner") == "dependency_audit").select("run_id", "outcome", "report")
     joined = security_runs(runs).select("run_id").join(dep, "run_id", "left")
     report = F.col("report")
-    v = F.try_parse_json(report)
+    v = J.parse(report)
     empty = F.coalesce(is_unicode_blank(report), F.lit(False))
     kind = F.schema_of_variant(v)
     deps = F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>")) \
@@ -266,7 +265,7 @@ def enabled_probes(runs: DataFrame) -> DataFrame:
 def probe_pass_rates(probes: DataFrame, scans: DataFrame, probe_lines: DataFrame) -> DataFrame:
     """Pass rate of each enabled probe from its report lines; 0.5 when unknown."""
     line = F.col("line")
-    v = F.try_parse_json(line)
+    v = J.parse(line)
     counted = probe_lines.select("run_id", "probe", line, v.alias("v")).filter(
         J.is_object(line, F.col("v")) & F.variant_get(F.col("v"), "$.status", "variant").isNotNull())
     is_pass = (F.schema_of_variant(F.variant_get(F.col("v"), "$.status", "variant")) == "STRING") & \

@@ -119,12 +119,36 @@ def average_precision(useful: Column) -> Column:
     return F.when(acc["hits"] > 0, acc["total"] / acc["hits"]).otherwise(F.lit(0.0))
 
 
-def relevancy(question_words: Column, answer_words: Column) -> Column:
-    """Cosine similarity of two word sets; 0 when either is empty."""
-    qn, an = F.size(question_words), F.size(answer_words)
-    return F.when((qn > 0) & (an > 0),
-                  F.size(F.array_intersect(question_words, answer_words)) / F.sqrt((qn * an).cast("double"))) \
-        .otherwise(F.lit(0.0))
+def with_relevancy(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Add ``answer_relevancy``: how close each question is to the questions that its answer answers.
+
+    answers: ``question``, ``answer`` and short columns that tell the rows apart and are kept.
+    Each statement of an answer is turned into a question by asking for its rarest word, which leaves the
+    others; of equally rare words, one that the question lacks.  The result is the mean cosine of these with
+    the question itself, over word vectors weighted by rarity among ``questions``.  A question or answer
+    without words gives 0.
+    """
+    keys = [c for c in answers.columns if c not in ("question", "answer")]
+    texts = answers.select(*keys, words(F.col("question")).alias("asked"), statements(F.col("answer")).alias("stated"))
+    total = questions.agg(F.count(F.lit(1)).alias("questions"))
+    seen = questions.select(F.explode(words(F.col("question"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+    asked_words = lambda part: F.transform(part, lambda w: F.struct(w.alias("word"), F.array_contains("asked", w).alias("common")))
+    # part 0 is the question, the others are statements
+    parts = texts.select(*keys, F.posexplode(F.concat(F.array(asked_words(F.col("asked"))), F.transform("stated", asked_words)))
+                         .alias("part", "said")).select(*keys, "part", F.explode_outer("said").alias("w")).select(*keys, "part", "w.*")
+    square = lambda seen: F.pow(F.log((F.col("questions") + 1) / (seen + 1)) + 1, 2)
+    count = F.coalesce("seen", F.lit(0))
+    weight = F.when(F.col("word").isNotNull(), square(count))
+    # the rarest word has the smallest count; the last bit tells whether the question has it too
+    by_part = parts.join(seen, "word", "left").crossJoin(F.broadcast(total)).groupBy(*keys, "part", "questions").agg(
+        F.sum(weight).alias("all"), F.sum(F.when(F.col("common"), weight).otherwise(0.0)).alias("shared"),
+        F.count("word").alias("words"), F.min(count * 2 + F.col("common").cast("int")).alias("rarest"))
+    rarest = square(F.floor(F.col("rarest") / 2))
+    left = F.when(F.col("rarest") % 2 == 1, F.col("shared") - rarest).otherwise(F.col("shared"))
+    close = F.when(F.col("words") > 1, left / F.sqrt(F.col("all") - rarest)).otherwise(0.0)
+    return by_part.groupBy(*keys).agg(
+        (F.avg(F.when(F.col("part") > 0, close)) / F.sqrt(F.max(F.when(F.col("part") == 0, F.col("all"))))).alias("answer_relevancy")) \
+        .select(*keys, F.coalesce("answer_relevancy", F.lit(0.0)).alias("answer_relevancy"))
 
 
 # ---------------------------------------------------------------- generation
@@ -231,16 +255,16 @@ def judge_samples(samples: DataFrame, run_ds: DataFrame) -> DataFrame:
 
     def variant(answer: Column, generated: bool) -> Column:
         return F.struct(F.lit(generated).alias("generated"),
-                        share_supported(statements(answer), F.col("_ev")).alias("faithfulness"),
-                        relevancy(F.col("_qw"), words(answer)).alias("answer_relevancy"))
+                        answer.alias("scored"), share_supported(statements(answer), F.col("_ev")).alias("faithfulness"))
 
     scored = base.select(
-        "dataset_id", "sample_id", average_precision(useful).alias("context_precision"),
+        "dataset_id", "sample_id", "question", average_precision(useful).alias("context_precision"),
         share_supported(F.col("_gs"), F.col("_ev")).alias("context_recall"),
         F.explode(F.filter(F.array(F.when(F.col("_ds") == 1, variant(F.col("answer"), False)),
                                    F.when(F.col("_ft") == 1, variant(F.col("_gen"), True))),
                            lambda v: v.isNotNull())).alias("v"))
-    return scored.select("dataset_id", "sample_id", "v.*", "context_precision", "context_recall")
+    flat = scored.select("dataset_id", "sample_id", "question", "v.*", "context_precision", "context_recall")
+    return with_relevancy(flat.withColumnRenamed("scored", "answer"), samples.select("question"))
 
 
 def judged_run_samples(run_ds: DataFrame, samples: DataFrame) -> DataFrame:

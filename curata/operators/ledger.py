@@ -172,7 +172,7 @@ def expand_experiments(requests: DataFrame, default_name: str = "default") -> Da
     default_name: the experiment of configurations that name none.
     """
     cfg = requests.filter(F.col("channel") == "config").select(
-        "request_id", F.try_parse_json("body").alias("v"))
+        "request_id", jsonline.parse(F.col("body")).alias("v"))
     models = F.try_variant_get(F.col("v"), "$.models", "array<variant>")
     rows = cfg.filter(F.schema_of_variant("v").startswith("OBJECT") & models.isNotNull()).select(
         "request_id",
@@ -399,7 +399,7 @@ def run_summaries(runs: DataFrame, results: DataFrame, events: DataFrame, now, m
 
 def relaunch_requests(runs: DataFrame) -> DataFrame:
     """A submittable request per run: config_snapshot values first, the run's columns as fallback."""
-    v = F.try_parse_json("config_snapshot")
+    v = jsonline.parse(F.col("config_snapshot"))
     obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     cfg = F.when(obj, v)
 

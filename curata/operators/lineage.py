@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curata.functions import jsonline as J
 from curata.functions.text import is_empty, nonempty_or_null, strip_unicode
 from curata.operators.ranking import with_previous
 from curata.schemas import REF
@@ -83,7 +84,7 @@ def resolve_snapshot_paths(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _snapshot_config() -> Column:
-    return F.try_parse_json(F.col("config_snapshot"))
+    return J.parse(F.col("config_snapshot"))
 
 
 def effective_run_fields(runs: DataFrame) -> DataFrame:

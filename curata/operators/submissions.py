@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curata.functions import jsonline
 from curata.functions.text import strip_unicode
 from curata.operators.ledger import validate_requests
 from curata.operators.ranking import positions
@@ -59,6 +60,28 @@ def _request(body: Column, default_name: str) -> list[Column]:
     return [filled.get(name, body[name]).alias(name) for name in REQUEST_FIELDS]
 
 
+def request_bodies(requests: DataFrame, default_name: str) -> DataFrame:
+    """``request_id``, ``received_at`` and ``_r``, the request with its defaults filled in.
+
+    Numbers are read as JSON means them: 3.0 is a whole number.
+    """
+    body = F.try_variant_get(jsonline.parse(F.col("body")), "$", REQUEST.simpleString())
+    return requests.select("request_id", "received_at", body.alias("_body")).select(
+        "request_id", "received_at", F.struct(*_request(F.col("_body"), default_name)).alias("_r"))
+
+
+def frozen(request: str) -> Column:
+    """What ``config_snapshot`` holds for a request."""
+    return F.to_json(request, {"ignoreNullFields": "false"})
+
+
+def new_requests(requests: DataFrame, runs: DataFrame, default_name: str = "default") -> DataFrame:
+    """The requests that no run of the ledger was created from: none has their time and content."""
+    known = runs.select(F.col("created_at").alias("received_at"), F.col("config_snapshot").alias("_frozen"))
+    fresh = request_bodies(requests, default_name).withColumn("_frozen", frozen("_r")).join(known, ["received_at", "_frozen"], "left_anti")
+    return requests.join(fresh.select("request_id"), "request_id", "left_semi")
+
+
 def create_runs(requests: DataFrame, datasets: DataFrame, runs: DataFrame, default_name: str = "default") -> DataFrame:
     """One pending run per accepted request, in the columns of the ledger ``runs``.
 
@@ -68,13 +91,11 @@ def create_runs(requests: DataFrame, datasets: DataFrame, runs: DataFrame, defau
     """
     accepted = validate_requests(requests, datasets).filter("verdict = 'accepted'").select("request_id")
     numbered = positions(accepted, [F.col("request_id")], "_place")
-    bodies = requests.select("request_id", "received_at", F.from_json("body", REQUEST).alias("_body"))
-    request = bodies.join(numbered, "request_id").select("_place", "received_at",
-                                                         F.struct(*_request(F.col("_body"), default_name)).alias("_r"))
+    request = request_bodies(requests, default_name).join(numbered, "request_id")
     last = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_last"))
     known = {RENAMED.get(name, name): F.col("_r")[name] for name in REQUEST_FIELDS} | {
         "run_id": F.col("_last") + F.col("_place"), "status": F.lit("pending"),
-        "config_snapshot": F.to_json("_r", {"ignoreNullFields": "false"}),
+        "config_snapshot": frozen("_r"),
         "created_at": F.col("received_at"), "updated_at": F.col("received_at")}
     return request.crossJoin(F.broadcast(last)).select(
         *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RUN.fields])

@@ -1,7 +1,8 @@
 """Training-data preparation: prompts and fixed-length token ids.
 
-The default tokenizer splits on white space and hashes each token to its id, inside the
-row; the tokenizer of each model can replace it through ``encode_with``.
+``hashed_ids`` needs no vocabulary: it splits on white space and hashes each token to its id.
+A vocabulary file (``curata.functions.tokenizer``) or, through ``encode_with``, the tokenizer of
+each model can replace it.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def whitespace_tokens(text: Column) -> Column:
 
 
 def hashed_ids(text: Column, vocabulary_size: int = VOCABULARY_SIZE) -> Column:
-    """The default tokenizer: each token's id is its hash, from 1 to ``vocabulary_size`` - 1; 0 is padding."""
+    """A tokenizer without a vocabulary: each token's id is its hash, from 1 to ``vocabulary_size`` - 1; 0 is padding."""
     return F.transform(whitespace_tokens(text),
                        lambda t: (F.pmod(F.xxhash64(t), F.lit(vocabulary_size - 1)) + 1).cast("int"))
 
@@ -54,18 +55,19 @@ def training_sets(runs: DataFrame, run_paths: DataFrame, datasets: DataFrame) ->
         .join(run_paths, "run_id").join(by_path, "path").select("run_id", "model_id", "dataset_id", "max_length")
 
 
-def encode_examples(prompts: DataFrame, sets: DataFrame) -> DataFrame:
+def encode_examples(prompts: DataFrame, sets: DataFrame, encode: Callable[[Column], Column] = hashed_ids,
+                    pad_id: int = PAD_ID) -> DataFrame:
     """The examples of each dataset and length that some run uses, encoded once whatever the number of runs.
 
-    ``training_sets`` tells which runs use them.
+    ``training_sets`` tells which runs use them.  encode: a function from texts to ids.
     """
     used = sets.select("dataset_id", "max_length").distinct()
     encoded = prompts.filter(F.col("prompt").isNotNull()).select("dataset_id", "line_id",
-                                                                 hashed_ids(F.col("prompt")).alias("ids"))
-    return pad_examples(encoded.join(used, "dataset_id"))
+                                                                 encode(F.col("prompt")).alias("ids"))
+    return pad_examples(encoded.join(used, "dataset_id"), pad_id=pad_id)
 
 
-def pad_examples(examples: DataFrame, mask_padding: bool = False) -> DataFrame:
+def pad_examples(examples: DataFrame, mask_padding: bool = False, pad_id: int = PAD_ID) -> DataFrame:
     """``ids`` cut to ``max_length`` and padded to it; labels copy the ids.
 
     mask_padding: give padding the label -100, which losses leave out.
@@ -78,9 +80,9 @@ def pad_examples(examples: DataFrame, mask_padding: bool = False) -> DataFrame:
         return F.concat(values, F.array_repeat(F.lit(padding), fill)).cast("array<int>")
 
     return examples.select(
-        *[c for c in examples.columns if c != "ids"], padded(real, PAD_ID).alias("input_ids"),
+        *[c for c in examples.columns if c != "ids"], padded(real, pad_id).alias("input_ids"),
         padded(F.array_repeat(F.lit(1), F.size(real)), 0).alias("attention_mask"),
-        padded(real, -100 if mask_padding else PAD_ID).alias("labels"))
+        padded(real, -100 if mask_padding else pad_id).alias("labels"))
 
 
 def encode_with(prompts: DataFrame, load_tokenizer: Callable, max_length: int = DEFAULT_MAX_LEN) -> DataFrame:

@@ -115,13 +115,16 @@ def security_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_security_audit(spark: SparkSession, data_dir: str, results_path: str, events_path: str, reports_path: str,
                        now) -> None:
-    """Record the audit: a JSON report a run, its scores among the results, and a completed event.
+    """Record the audit: a JSON report a run, its scores among the results, and an event at its start and end.
 
     reports_path: a new folder, with one folder per run inside.
     """
     t = Tables(spark, data_dir)
-    layers.export_json(security_report(spark, data_dir), reports_path, ["run_id"])
+    report = security_report(spark, data_dir)
+    begun = L.status_events(report.select("run_id"), t.run_events, now, "security_scanning")
+    layers.append_layer(begun, events_path)
+    layers.export_json(report, reports_path, ["run_id"])
     metrics = security_audit(spark, data_dir)
     layers.append_layer(L.result_rows(metrics, t.run_results, now), results_path)
-    layers.append_layer(L.status_events(metrics.select("run_id").distinct(), t.run_events, now, "completed"),
+    layers.append_layer(L.status_events(metrics.select("run_id").distinct(), t.run_events.unionByName(begun), now, "completed"),
                         events_path)

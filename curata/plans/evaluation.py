@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.functions.tokenizer import END_OF_TEXT, load_encoder
 from curata.operators import evaluation as E
 from curata.operators import ledger as L
 from curata.operators import training as TR
@@ -27,9 +28,13 @@ def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.training_sets(t.runs, paths, t.datasets)
 
 
-def encode_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input ids, mask and labels of every training prompt, for each length that some run uses."""
-    return TR.encode_examples(training_prompts(spark, data_dir), training_sets(spark, data_dir))
+def encode_training_examples(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Input ids, mask and labels of every training prompt, for each length that some run uses.
+
+    vocabulary: see ``load_encoder``.  The id that ends a text fills up short examples.
+    """
+    return TR.encode_examples(training_prompts(spark, data_dir), training_sets(spark, data_dir),
+                              load_encoder(spark, vocabulary), END_OF_TEXT)
 
 
 def _samples(t: Tables) -> DataFrame:
@@ -81,7 +86,7 @@ def faithfulness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine similarity of question and answer word sets, per run and sample."""
+    """Mean similarity of the question with the questions that its answer answers, per run and sample."""
     return _metric(spark, data_dir, "answer_relevancy")
 
 
@@ -145,6 +150,11 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.inference_table(samples, E.generate_answers(_run_samples(t), samples), t.sample_scores)
 
 
+def run_inference_export(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the inference table as JSON Lines to a new folder."""
+    layers.export_json(inference_table(spark, data_dir), path)
+
+
 def evaluate_runs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The whole evaluation job with the default model and judge: means, composite and verdict per run."""
     t = Tables(spark, data_dir)

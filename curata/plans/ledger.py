@@ -119,6 +119,17 @@ def create_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.create_runs(t.run_requests, t.datasets, t.runs)
 
 
+def run_create_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> None:
+    """Append a pending run to the ledger for each accepted request that has none yet.
+
+    ledger_path: a layer with the columns of ``runs``; the first call creates it.  Running again adds nothing.
+    """
+    t = Tables(spark, data_dir)
+    known = layers.read_layer(spark, ledger_path, TABLES["runs"]) if layers.layer_exists(spark, ledger_path) else t.runs.limit(0)
+    requests = submissions.new_requests(t.run_requests, known)
+    layers.append_layer(submissions.create_runs(requests, t.datasets, known), ledger_path)
+
+
 def run_summaries(spark: SparkSession, data_dir: str, now=AS_OF, minutes: int = 5) -> DataFrame:
     """One summary line per run, newest id first."""
     t = Tables(spark, data_dir)

@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from curata.sources.artifacts import ArtifactSource
+
 #: Partitions that one catalog statement names.
 PARTITIONS_AT_ONCE = 500
 
@@ -126,16 +128,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.filter(~is_unicode_blank(F.col("line")))
 
 
-# File extensions of model artifacts.
-ARTIFACT_GLOB = "*.{safetensors,bin,json,model,py}"
-
-
 def scan_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """Model artifact files under ``root`` as ``(path, content)``, recursively."""
-    from pyspark.sql import functions as F
+    """``path`` (relative to ``root``), ``size`` and ``sha256`` of each model file at any depth.
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", ARTIFACT_GLOB).load(root)
-    prefix = root.rstrip("/") + "/"
-    return files.select(F.regexp_replace("path", r"^(file:)?" + prefix.replace(".", r"\."), "").alias("path"),
-                        "content")
+    A folder that is missing gives no rows.
+    """
+    spark.dataSource.register(ArtifactSource)
+    return spark.read.format(ArtifactSource.name()).load(root)

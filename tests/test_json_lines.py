@@ -9,7 +9,8 @@ from tests.rows import table
 
 def test_only_single_objects_count(spark):
     lines = {'{"a":1}': True, ' {"a":1} ': True, "{}": True, '{"a":1}{"b":2}': False, '{"a":1} x }': False, '{"a":1},{"b":2}': False,
-             "[1]": False, "1": False, "": False, "{": False, "null": False}
+             "[1]": False, "1": False, "": False, "{": False, "null": False,
+             '{"question":"q"}]}': False, '{"a":1}}': False, '{"a":1},"x":[2]}': False, '{"a":[{"b":"]}"}]}': True}
     rows = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("v", jsonline.parse(F.col("line")))
     assert {r.line: r.ok for r in rows.select("line", jsonline.is_object(F.col("line"), F.col("v")).alias("ok")).collect()} == lines
 

@@ -61,6 +61,22 @@ def test_created_runs_have_defaults_and_a_frozen_request(spark):
     assert frozen["security_config"] is None and frozen["eval_dataset_id"] == 3
 
 
+def test_whole_numbers_may_be_written_with_a_point(spark):
+    body = '{"model_name": "m", "model_id": "o/m", "task_type": "eval_only", "eval_dataset_id": 3.0, "training_params": {"epochs": 2.0}}'
+    requests = table(spark, "run_requests", [{"request_id": 1, "received_at": NOW, "channel": "api", "body": body}])
+    datasets = table(spark, "datasets", [{"dataset_id": 3, "name": "d", "dataset_type": "eval"}])
+    run = create_runs(requests, datasets, table(spark, "runs", [])).first()
+    assert (run.eval_dataset_id, run.training_params.epochs) == (3, 2)
+
+
+def test_each_request_creates_one_run(spark, odd, tmp_path):
+    path = str(tmp_path / "ledger")
+    ledger.run_create_runs(spark, odd, path)
+    first = sorted(map(str, spark.read.parquet(path).collect()))
+    ledger.run_create_runs(spark, odd, path)
+    assert first and sorted(map(str, spark.read.parquet(path).collect())) == first
+
+
 def test_refreshed_runs(spark, odd):
     events, want = events_by_run(odd), {}
     for run in rows_of(odd, "runs"):
@@ -186,7 +202,9 @@ def test_recorded_audits_scores_and_exports(spark, odd, tmp_path):
         assert len({r.result_id for r in stored}) == len(stored)
     scanned = {r.run_id for r in audit.security_report(spark, odd).collect()}
     assert {r.run_id for r in spark.read.json(str(tmp_path / "reports")).collect()} == scanned
-    assert {(r.run_id, r.status) for r in spark.read.parquet(events).collect()} == {(r, "completed") for r in scanned}
+    recorded = sorted((r.run_id, r.seq, r.status) for r in spark.read.parquet(events).collect())
+    assert [(r, s) for r, _, s in recorded] == [(r, s) for r in sorted(scanned) for s in ("security_scanning", "completed")]
+    assert all(after[1] == before[1] + 1 for before, after in zip(recorded[::2], recorded[1::2]))
     for _ in range(2):
         ledger.run_model_versions(spark, odd, str(tmp_path / "versions"))
         assert spark.read.parquet(str(tmp_path / "versions")).count() == ledger.model_versions(spark, odd).count()
