@@ -24,8 +24,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, StringType
 
-#: Words that a worker remembers; twice as many while it changes from one set to the next.
-CACHED_WORDS = 500_000
+#: Bytes that a worker spends on words it remembers; twice as many while it changes from one set to the next.
+CACHED_BYTES = 48 << 20
+#: What Python needs for a remembered word besides its letters and ids.
+ENTRY_BYTES = 170
 WORD_END = "</w>"
 
 
@@ -54,6 +56,7 @@ class WordBpe:
         self.pairs = {vocab[a] << 32 | vocab[b]: rank << 32 | vocab[a + b] for rank, (a, b) in enumerate(merges, 1)}
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.room = CACHED_BYTES
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: the merge of lowest rank first, the leftmost on ties."""
@@ -105,9 +108,10 @@ class WordBpe:
             found = self.older.get(chunk)
             if found is None:
                 found = self.encode_chunk(chunk)
-            if len(self.recent) >= CACHED_WORDS:
-                self.older, self.recent = self.recent, {}
+            if self.room < 0:
+                self.older, self.recent, self.room = self.recent, {}, CACHED_BYTES
             self.recent[chunk] = found
+            self.room -= len(chunk) + len(found) + ENTRY_BYTES
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -248,3 +252,15 @@ def decoder(definition) -> Callable[[Column], Column]:
             yield part.map(bpe.decode)
 
     return decode.asNondeterministic()
+
+
+def recoder(definition) -> Callable[[Column], Column]:
+    """Column function that encodes texts and decodes them again: a struct of ``ids`` and ``text``."""
+    @pandas_udf("ids binary, text string")
+    def recode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(definition.value)
+        for part in texts:
+            ids = part.map(bpe.encode)
+            yield pd.DataFrame({"ids": ids, "text": ids.map(bpe.decode)})
+
+    return recode.asNondeterministic()

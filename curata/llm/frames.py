@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from curata.session import checkpoint_dir
@@ -65,31 +65,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps that pull each node's neighbours towards its smallest one until
     every component is a star around its smallest node.  Each round is one table in the
     checkpoint folder; the number of rounds grows with the logarithm of the longest chain.
+    A node's links are joined with its smallest neighbour, and Spark splits that join where a
+    node has very many; they are never gathered.
     """
-    def towards(far: DataFrame, links: int) -> DataFrame:
-        """far: (u, v) rows; each v and u itself is linked with the smallest node beside u.
-
-        Nodes with more than one in ``HUB_SHARE`` of all links are sent to every task, so that their
-        links stay where they are.  Each link has two ends: there are under 2 * HUB_SHARE such nodes.
-        """
-        least = far.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("degree"))
-        is_hub = F.col("degree") * HUB_SHARE > links
-        hubs, others = F.broadcast(least.where(is_hub)), least.where(~is_hub)
-        return far.join(hubs, "u").select("u", "v", "m").union(
-            far.join(hubs, "u", "left_anti").join(others, "u").select("u", "v", "m"))
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    known = None
-    while (now := state(edges)) != known:
-        known = now
+    def towards(far: DataFrame) -> DataFrame:
+        """far: (u, v) rows; each v and u itself is linked with the smallest node beside u."""
+        least = far.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        return far.join(least, "u")
+
+    edges, known = watched(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    before = None
+    while known != before:
+        before = known
         both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-        large = towards(both, now[0]).where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        down = towards(large.select(F.col("a").alias("u"), F.col("b").alias("v")), now[0])
-        edges = stored(down.select(F.explode(F.array(F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
-                                                     F.struct(F.col("u").alias("a"), F.col("m").alias("b")))).alias("e"))
-                       .select("e.a", "e.b").where("a <> b").distinct())
+        large = towards(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        pair = lambda node: F.struct(F.col(node).alias("a"), F.col("m").alias("b"))
+        edges, known = watched(towards(large).select(F.explode(F.array(pair("v"), pair("u"))).alias("e")).select("e.a", "e.b"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def watched(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """Store the distinct links between different nodes; also returns what tells them from other links."""
+    seen = Observation()
+    total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    edges = stored(links.where("a <> b").distinct().observe(seen, F.count(F.lit(1)).alias("links"), total.alias("total")))
+    return edges, tuple(seen.get.values())

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
-from curata.llm.frames import rank_within, stored
+from curata.llm.frames import stored
 
 #: Each dimension has 2 ** BITS steps; three dimensions then make 4,096 cells at any size.
 BITS = 4
-#: Rows of a shard that are written together.
-RUN_ROWS = 100_000
+#: Rows of a cell that are sorted together; a cell with more of them is cut by hash.
+RUN_ROWS = 1_000_000
 
 
 def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -66,20 +66,25 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     step = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << BITS))
     log_size = F.least(F.floor(F.log2(F.octet_length(text) + F.lit(1))), F.lit(top))
-    rows = stored(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-                              F.crc32(text.cast("binary")).alias("text_crc32"),
-                              curve_cell(step("source"), step("lang"), log_size).alias("cell"),
-                              F.struct(*docs.columns).alias("document")))
+    rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                       curve_cell(step("source"), step("lang"), log_size).alias("cell"), F.struct(*docs.columns).alias("document"))
+    draw = F.xxhash64("doc_id", "text_crc32")
+    # the documents stay where they are until their runs' places are known
+    keys = stored(rows.select("cell", draw.alias("draw")))
     # at most 4,096 rows, whatever the input's size
-    order = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = rows.groupBy("cell").count()
-    starts = cells.select("cell", F.coalesce(F.sum("count").over(order), F.lit(0)).alias("start"),
-                          F.sum("count").over(Window.orderBy(F.lit(1)).rowsBetween(
-                              Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"))
-    place = F.col("start") + F.col("rank")
+    cells = F.broadcast(stored(keys.groupBy("cell").agg(F.ceil(F.count("*") / RUN_ROWS).alias("runs"))))
+    run = lambda drawn: F.pmod(drawn, "runs").alias("run")
+    counts = keys.join(cells, "cell").groupBy("cell", run(F.col("draw"))).count()
+    # one row for each RUN_ROWS documents
+    earlier = Window.orderBy("cell", "run").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = stored(counts.select("cell", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"),
+                                  F.sum("count").over(whole).alias("total")))
+    known = rows.join(cells, "cell").select(*rows.columns, run(draw)).join(starts, ["cell", "run"])
+    rank = F.row_number().over(Window.partitionBy("start").orderBy("doc_id", "text_crc32"))
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")  # of the shard
-    return (rank_within(rows, "cell", ["doc_id", "text_crc32"]).join(F.broadcast(starts), "cell")
-            .withColumn("place", place).withColumn("shard", F.expr(f"place * {shards} div total").cast("int"))
+    return (known.repartitionByRange("start").withColumn("place", F.col("start") + rank - 1)
+            .withColumn("shard", F.expr(f"place * {shards} div total").cast("int"))
             .select("doc_id", "size", "text_crc32", "shard", (F.col("place") - first).alias("slot"), "cell", "document"))
 
 
@@ -89,8 +94,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24) -> DataFrame:
     ``path`` must not exist.  Every row of ``docs`` is written once, whatever its doc_id.
     """
     placed = shard_documents(docs, shards).select("shard", "slot", "cell", "document")
-    (placed.repartition("shard", F.floor(F.col("slot") / RUN_ROWS)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 

@@ -30,12 +30,10 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
-    definition = bpe.load_definition(spark)
-    encode, decode = bpe.encoder(definition), bpe.decoder(definition)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.withColumn("decoded", decode("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    recode = bpe.recoder(bpe.load_definition(spark))
+    return read_table(spark, data_dir, "documents").select("doc_id", recode("text").alias("coded")).select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

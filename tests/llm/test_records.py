@@ -102,3 +102,14 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dirs):
         docs = kept
     texts = docs.count()
     assert docs.dropDuplicates(["text"]).count() == texts
+
+
+def test_pipeline_keeps_one_of_equal_rows_without_id(spark):
+    import corpus_pipeline
+
+    text = "one two three four five six seven eight nine ten"
+    rows = [(None, text, "a"), (None, text, "a"), (None, text, "b"), (7, text, "a"), (None, "quite another text of more than five words", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, rows[-1][1]), (7, text)]
+    assert corpus_pipeline.keep_one_of_similar(spark, docs.where("false"), "").count() == 0
