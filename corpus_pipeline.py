@@ -31,14 +31,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share 80 % of their 5-word shingles, keep the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id and text, one stays.  Rows without doc_id cannot be told apart
-    and all stay.
+    Of rows that repeat a doc_id and text, one stays.  A row without doc_id goes by the content of its
+    columns instead, after all that have one.
     """
-    first = join_similar(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
+    content = F.lit(1 << 62) + F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 62))
+    named = docs.select(F.coalesce("doc_id", content).alias("doc_id"), F.struct(*docs.columns).alias("document"), "text")
+    first = join_similar(named, n=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    named = docs.select("doc_id", F.struct(*docs.columns).alias("document"), "text").join(first, "doc_id", "left_semi")
-    one = named.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("document.*")
-    return one.unionByName(docs.where("doc_id is null"))
+    return named.join(first, "doc_id", "left_semi").withColumn("repeat", F.row_number().over(repeats)) \
+        .where("repeat = 1").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
