@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curata.session import checkpoint_dir
 
-#: Sorts that share the rows of one group when they are ranked.
-RANK_SALTS = 64
+#: Sorts that share the rows of one group when they are ranked: so many at least, and one for each RANK_ROWS of all rows.
+RANK_SALTS, RANK_ROWS = 64, 100_000
 #: A node is a hub when it has more than one in this many links.
 HUB_SHARE = 1000
 
@@ -30,10 +30,12 @@ def rank_within(rows: DataFrame, group: str, order: list[str], name: str = "rank
     """Add ``name``, the gapless position from 0 of each row among the rows of its ``group``.
 
     The order is by a hash of ``order`` and then by ``order`` itself, so that a group with
-    a large part of all rows is numbered by ``RANK_SALTS`` tasks instead of one.  Rows that
-    repeat exactly get positions of their own.  ``rows`` is read twice: pass a stored table.
+    a large part of all rows is numbered by many tasks instead of one, more of them the more rows
+    there are.  Rows that repeat exactly get positions of their own.  ``rows`` is read several
+    times: pass a stored table.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(RANK_SALTS)).cast("int"))
+    salts = max(RANK_SALTS, rows.count() // RANK_ROWS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)).cast("int"))
     earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = (salted.groupBy(F.col(group).alias("_group"), F.col("_salt").alias("_part")).count()
               .select("_group", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")))

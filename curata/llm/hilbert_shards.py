@@ -20,8 +20,8 @@ from curata.llm.frames import stored
 
 #: Each dimension has 2 ** BITS steps; three dimensions then make 4,096 cells at any size.
 BITS = 4
-#: Rows of a cell that are sorted together; a cell with more of them is cut by hash.
-RUN_ROWS = 1_000_000
+#: Most rows of a cell that are sorted together: so many, and no more than one in RUN_SHARE of all.
+RUN_ROWS, RUN_SHARE = 100_000, 1_000
 
 
 def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -71,11 +71,12 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     draw = F.xxhash64("doc_id", "text_crc32")
     # the documents stay where they are until their runs' places are known
     keys = stored(rows.select("cell", draw.alias("draw")))
-    # at most 4,096 rows, whatever the input's size
-    cells = F.broadcast(stored(keys.groupBy("cell").agg(F.ceil(F.count("*") / RUN_ROWS).alias("runs"))))
+    # at most 4,096 rows, whatever the input's size; a cell with many documents is cut into runs by hash
+    most = max(1, min(RUN_ROWS, keys.count() // RUN_SHARE))
+    cells = F.broadcast(stored(keys.groupBy("cell").agg(F.ceil(F.count("*") / most).alias("runs"))))
     run = lambda drawn: F.pmod(drawn, "runs").alias("run")
     counts = keys.join(cells, "cell").groupBy("cell", run(F.col("draw"))).count()
-    # one row for each RUN_ROWS documents
+    # one row for each run, which most of the time holds many documents
     earlier = Window.orderBy("cell", "run").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = stored(counts.select("cell", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"),
