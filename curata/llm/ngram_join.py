@@ -213,7 +213,7 @@ def tile_links(n: int, percent: int) -> Callable:
                     yield from compared(tile)
                     now, tile = key, {}
                 grams = gram_set(text, n)
-                if set_id(grams) == own:  # else another text under the same doc_id
+                if set_id(grams) == own:  # else another text under the same key
                     tile[own] = grams, copies, side
         yield from compared(tile)
 
@@ -232,18 +232,21 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def measured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             sets = [gram_set(text, n) for text in part["text"]]
-            yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                                "set_id": pd.array([set_id(s) for s in sets], "Int64")})
-
-    own = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(own.mapInPandas(measured, "doc_id long, n_shingles long, set_id long"))
-    first = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_grams"), F.count("*").alias("copies"))
-
-    near = connected_components(links_by_part(own, n, percent))
+            yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "row_key": part["row_key"],
+                                "n_shingles": [len(s) for s in sets], "set_id": pd.array([set_id(s) for s in sets], "Int64")})
+
+    # rows without doc_id go by their text
+    own = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text")
+    sets = stored(own.mapInPandas(measured, "doc_id long, row_key long, n_shingles long, set_id long"))
+    first = stored(sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_grams"),
+        F.count("*").alias("copies")))
+
+    # one text of each set stands for all
+    near = connected_components(links_by_part(own.join(first.select("row_key"), "row_key", "left_semi"), n, percent))
     members = near.select(F.col("node").alias("set_id"), F.col("component").alias("near")).join(first, "set_id")
-    texts = own.join(tile_members(members, percent), F.col("doc_id").eqNullSafe(F.col("first_doc"))).select(
-        "tile", "set_id", "copies", "side", "text")
+    tiles = stored(tile_members(members, percent).select("row_key", "tile", "set_id", "copies", "side"))
+    texts = own.join(tiles, "row_key").select("tile", "set_id", "copies", "side", "text")
     links = stored(texts.repartition("tile").sortWithinPartitions("tile").mapInPandas(
         tile_links(n, percent), "a long, b long, links long"))
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
