@@ -11,7 +11,9 @@ from curata.session import checkpoint_dir
 
 #: Sorts that share the rows of one group when they are ranked: so many at least, and one for each RANK_ROWS of all rows.
 RANK_SALTS, RANK_ROWS = 64, 100_000
-#: A node is a hub when it has more than one in this many links.
+#: Frees the disk of a query's shuffles as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: A group is a hub when it has more than one in this many rows.
 HUB_SHARE = 1000
 
 
@@ -19,11 +21,17 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, know the table's real
-    size, and do not repeat the work behind it.
+    size, and do not repeat the work behind it.  What was shuffled on the way is no longer needed.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rank_within(rows: DataFrame, group: str, order: list[str], name: str = "rank") -> DataFrame:

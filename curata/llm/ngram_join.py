@@ -109,11 +109,14 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 def links_by_part(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each set that shares a part with others, linked (a, b) with the first of them."""
     def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # copies add nothing
         for part in parts:
             for at in range(0, len(part), 500):
-                sets = [gram_set(text.as_py(), n) for text in part["text"][at:at + 500]]
-                keys = [part_keys(s, percent) if len(s) else s for s in sets]
-                ids = np.repeat([set_id(s) or 0 for s in sets], [len(k) for k in keys])
+                sets = {set_id(grams): grams for grams in (gram_set(text.as_py(), n) for text in part["text"][at:at + 500]) if len(grams)}
+                new = [own for own in sets if own not in sent]
+                sent.update(new)
+                keys = [np.zeros(0, np.uint64), *(part_keys(sets[own], percent) for own in new)]
+                ids = np.repeat([0, *new], [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids, pa.int64())],
                                                  names=["part", "set_id"])
 
@@ -242,8 +245,8 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_grams"),
         F.count("*").alias("copies")))
 
+    near = connected_components(links_by_part(own, n, percent))
     # one text of each set stands for all
-    near = connected_components(links_by_part(own.join(first.select("row_key"), "row_key", "left_semi"), n, percent))
     members = near.select(F.col("node").alias("set_id"), F.col("component").alias("near")).join(first, "set_id")
     tiles = stored(tile_members(members, percent).select("row_key", "tile", "set_id", "copies", "side"))
     texts = own.join(tiles, "row_key").select("tile", "set_id", "copies", "side", "text")
