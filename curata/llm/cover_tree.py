@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.frames import connected_components, stored
@@ -24,7 +24,7 @@ PER_PIVOT, MOST_PIVOTS = 2_000, 1_000
 #: A cell with more vectors is cut by hash; the cuts meet one another.
 CELL_VECTORS = 4_000
 LEAF = 48
-SLACK = 1e-9
+SLACK = 1e-7
 
 
 @dataclass
@@ -91,11 +91,16 @@ class TileLinks:
                 self.root[np.isin(self.root, roots)] = roots.min()
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Distinct vectors that can link, with ``space`` (label and dimension), ``node`` and ``copies``."""
+def node_of_usable() -> Column:
+    """Identifies a vector and its label; null for vectors that cannot link, as a hash would skip their nulls."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return vectors.where(usable).groupBy(F.xxhash64("label", F.size("embedding")).alias("space"), "node").agg(
+    return F.when(usable, F.xxhash64("label", "embedding"))
+
+
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """Distinct vectors that can link, with ``space`` (label and dimension), ``node`` and ``copies``."""
+    return vectors.where("node is not null").groupBy(F.xxhash64("label", F.size("embedding")).alias("space"), "node").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
 
 
@@ -175,7 +180,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     zero, or holds nulls or values that are not finite has no links.
     """
     own = vectors.select("vec_id", "label", F.col("embedding").cast("array<float>").alias("embedding")).withColumn(
-        "node", F.xxhash64("label", "embedding"))
+        "node", node_of_usable())
     dealt, meets = meeting_cells(stored(usable_vectors(own)), cosine)
     cut = F.pmod(F.xxhash64("node"), F.col("cuts"))
     side = lambda cell, number: F.struct(cell.alias("cell"), number.cast("long").alias("cut"))

@@ -69,7 +69,7 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch, per_pivot, cell):
     monkeypatch.setattr(cover_tree, "CELL_VECTORS", cell)
     chance, nan, inf = np.random.default_rng(1), float("nan"), float("inf")
     rows = [(1, None, 1), (2, [0.0, 0.0], 1), (3, [1.0, None], 1), (4, [nan, 1.0], 1), (5, [1.0, 0.0], 1), (6, [2.0, 0.0], 1),
-            (7, [1.0, 0.0], 1), (8, [1.0, 0.01], None), (9, [1.0, 0.0, 0.0], 1), (10, [inf, 1.0], 1), (11, [], 1)]
+            (7, [1.0, 0.0], 1), (8, [1.0, 0.01], None), (9, [1.0, 0.0, 0.0], 1), (10, [inf, 1.0], 1), (11, [], 1), (12, [1.0], 1), (13, [None, 1.0], 1)]
     for group in range(30):
         centre = chance.normal(size=16)
         rows += [(100 * group + 20 + k, (centre + chance.normal(size=16) * 0.25).tolist(), group % 2 + 5) for k in range(20)]
