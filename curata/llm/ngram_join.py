@@ -2,8 +2,8 @@
 
 Sets that can be similar enough are brought together without comparing all: sets of similar size
 form a band, whose hash range is cut into more parts than two linked sets can differ in, so
-that they agree on a whole part at least.  What shares a part is compared inside size-banded
-tiles: hashed bitmaps bound the overlap of two sets from above by counting bits, and only what
+that they agree on several whole parts; all but one of these may be left out, and the most common ones are.
+What shares a part is compared inside size-banded tiles: hashed bitmaps bound the overlap of two sets from above by counting bits, and only what
 passes is intersected exactly.  No link is missed, and two sets are compared in one tile only.
 """
 
@@ -11,17 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.llm.frames import connected_components, stored
 
 #: n-grams that one side of a tile holds at most, as far as its hashes spread evenly.
 TILE_GRAMS = 400_000
+#: The last bits of a part's key hold its band.
+BAND_BITS = 12
+#: Parts in so many sets or more count as equally common.
+MANY = 1000
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2 ** 64
 
@@ -82,32 +87,79 @@ def band_of(size: int, percent: int) -> int:
     return int(np.searchsorted(bands(percent), size, "right")) - 1
 
 
+def scheme(band: int, percent: int) -> tuple[int, int, int]:
+    """How sets whose smaller partner is in ``band`` are cut: parts, blank parts and common parts to leave out.
+
+    Linked sets differ in ``apart`` grams at most, so of all parts ``agree`` are equal in both.  Each
+    set may then leave out one less than that, the last ones in any order that all sets keep,
+    and the two still share a part.  No parts: linked sets are equal.
+    """
+    most = int(bands(percent)[band + 1]) - 1
+    apart = (most + 100 * most // percent) * (100 - percent) // (100 + percent)
+    agree = 2 + apart // 4
+    return (apart + agree, agree // 2, agree - 1 - agree // 2) if apart else (0, 0, 0)
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked sets that differ share one at least.
+    """Keys of a set's parts; their last bits tell the band.
 
-    In the band of the smaller set, linked sets differ in ``apart`` grams at most.  Of more
-    parts than that, some are equal in both; empty parts count only for a set with so many of
-    them that all equal ones might be empty.
+    Two linked sets that differ share more keys of one band than its common parts to leave out.
     """
     own, found = band_of(len(grams), percent), []
     for band in range(max(0, own - 1), own + 1):
-        most = int(bands(percent)[band + 1]) - 1
-        apart = (most + 100 * most // percent) * (100 - percent) // (100 + percent)
-        if not apart:
-            continue  # linked sets are equal
-        agree = 2 + apart // 16
-        parts = apart + agree
+        parts, blanks, _ = scheme(band, percent)
+        if not parts:
+            continue
         part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         bounds = np.searchsorted(part, np.arange(parts + 1))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams))])
         keys = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + mixed(np.arange(parts).astype(np.uint64) + np.uint64(band << 32)))
-        full = np.diff(bounds) > 0
-        found.append(keys if parts - full.sum() >= agree else keys[full])
+        blank = np.flatnonzero(np.diff(bounds) == 0)
+        keys = np.delete(keys, blank[max(0, len(blank) - blanks):])
+        found.append(keys >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def shared_parts(parts: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by part and set, those whose part is in several sets, each once.
+
+    ``sets`` counts the sets with that part, up to ``MANY``; ``spare`` is how many of its most common parts
+    a set may leave out.
+    """
+    spares = np.array([scheme(band, percent)[2] for band in range(len(bands(percent)) - 1)])
+    keys = ids = np.zeros(0, np.int64)
+    large = None  # the last row sent, if its part may go on
+    for part in chain(parts, [None]):
+        if part is not None:
+            keys, ids = (np.concatenate([held, part[c].to_numpy()]) for held, c in ((keys, "part"), (ids, "set_id")))
+        if not len(keys):
+            continue
+        goes_on = large is not None and keys[0] == large[0]
+        new = np.append(not goes_on or ids[0] != large[1], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+        if not new.any():
+            keys = ids = keys[:0]
+            continue
+        keys, ids = keys[new], ids[new]
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.diff(np.append(begins, len(keys)))
+        if goes_on and keys[0] == large[0]:
+            counts[0] += MANY
+        end = len(keys) if part is None or counts[-1] >= MANY else begins[-1]
+        large = (keys[-1], ids[-1]) if end == len(keys) else None
+        sets = np.minimum(np.repeat(counts, np.diff(np.append(begins, len(keys)))), MANY)[:end]
+        out = np.flatnonzero(sets > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[out]), pa.array(ids[out]), pa.array(sets[out].astype(np.int32)),
+                                          pa.array(spares[keys[out] & (1 << BAND_BITS) - 1].astype(np.int32))],
+                                         names=["part", "set_id", "sets", "spare"])
+        keys, ids = keys[end:], ids[end:]
+
+
 def links_by_part(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each set that shares a part with others, linked (a, b) with the first of them."""
+    """Each set that shares a part with others, linked (a, b) with the first of them.
+
+    Passages that many texts quote make parts that many sets share.  Each set leaves out as many of its most
+    common parts as it may, so that such passages alone seldom link texts.
+    """
     def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # copies add nothing
         for part in parts:
@@ -133,8 +185,13 @@ def links_by_part(docs: DataFrame, n: int, percent: int) -> DataFrame:
             pairs = np.unique(np.column_stack([firsts, ids])[firsts != ids], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return (docs.select("text").mapInArrow(keyed, "part long, set_id long").repartition("part")
-            .sortWithinPartitions("part", "set_id").mapInArrow(linked, "a long, b long").distinct())
+    by_part = lambda keys: keys.repartition("part").sortWithinPartitions("part", "set_id")
+    shared = stored(by_part(docs.select("text").mapInArrow(keyed, "part long, set_id long")).mapInArrow(
+        lambda parts: shared_parts(parts, percent), "part long, set_id long, sets int, spare int"))
+    # a set has no more parts than words
+    common = Window.partitionBy("set_id", F.col("part").bitwiseAND((1 << BAND_BITS) - 1)).orderBy(F.desc("sets"), "part")
+    kept = shared.withColumn("place", F.row_number().over(common)).where("place > spare").select("part", "set_id")
+    return by_part(kept).mapInArrow(linked, "a long, b long").distinct()
 
 
 def tile_members(members: DataFrame, percent: int) -> DataFrame:

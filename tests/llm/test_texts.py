@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from curata.llm import bpe, hilbert_shards, license_scan, ngram_join, packing, quality_votes, toxicity
@@ -99,15 +100,39 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     assert set(map(tuple, ngram_join.join_similar(docs, 2, 80).collect())) == similar_by_all_pairs(rows, 2, 80)
 
 
-def test_linked_sets_always_share_a_part():
+def test_linked_sets_share_more_parts_than_they_leave_out():
     chance = np.random.default_rng(3)
+    linked = 0
     for _ in range(3000):
         size = int(chance.integers(1, 400))
         a = np.unique(chance.integers(0, 2**64, size, np.uint64))
         b = np.unique(np.concatenate([a[chance.integers(0, len(a) // 8 + 1):], chance.integers(0, 2**64, size // 20 + 1, np.uint64)]))
         shared = len(np.intersect1d(a, b))
-        if len(a) != shared and 100 * shared >= 85 * (len(a) + len(b) - shared):
-            assert np.intersect1d(ngram_join.part_keys(a, 85), ngram_join.part_keys(b, 85)).size
+        for percent in (80, 85):
+            if len(a) != shared and 100 * shared >= percent * (len(a) + len(b) - shared):
+                linked += 1
+                band = ngram_join.band_of(min(len(a), len(b)), percent)
+                both = np.intersect1d(ngram_join.part_keys(a, percent), ngram_join.part_keys(b, percent))
+                own = both & np.uint64((1 << ngram_join.BAND_BITS) - 1) == band
+                assert own.sum() > ngram_join.scheme(band, percent)[2]
+    assert linked > 500
+
+
+@pytest.mark.parametrize("many", [3, 1000])
+def test_shared_parts_are_counted_across_batches(monkeypatch, many):
+    monkeypatch.setattr(ngram_join, "MANY", many)
+    chance = random.Random(2)
+    for _ in range(300):
+        rows = sorted((chance.randint(0, 4) << ngram_join.BAND_BITS, chance.randint(0, 6)) for _ in range(chance.randint(0, 30)))
+        batches, at = [], 0
+        while at < len(rows):
+            size = chance.randint(0, 5)
+            batches.append(pa.RecordBatch.from_pydict({"part": pa.array([k for k, _ in rows[at:at + size]], pa.int64()),
+                                                       "set_id": pa.array([i for _, i in rows[at:at + size]], pa.int64())}))
+            at += size
+        got = [(r["part"], r["set_id"], r["sets"]) for out in ngram_join.shared_parts(iter(batches), 80) for r in out.to_pylist()]
+        sets = collections.Counter(k for k, _ in set(rows))
+        assert got == [(k, i, min(sets[k], many)) for k, i in sorted(set(rows)) if sets[k] > 1]
 
 
 def test_bpe_equals_the_tokenizers_library(docs):
