@@ -7,6 +7,7 @@ metadata record.  The latter two name the response they belong to in WARC-Concur
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -18,6 +19,9 @@ from curata.llm.frames import stored
 
 BREAK = "\r\n\r\n"  # ends the headers of a record, and the record itself
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: States that a revisit's payload equals that of the response it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+CAPTURED = dt.datetime(2026, 7, 1)
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, page_id long, "
           "payload string, payload_bytes long, payload_digest string, block string")
 
@@ -30,46 +34,59 @@ def base32_sha1(text: Column) -> Column:
     return F.concat(*[digit(v, shift) for v in value for shift in (15, 10, 5, 0)])
 
 
-def record_id(page_id: Column, kind: str) -> Column:
-    """A stable identifier, so that a task that runs again writes the same records."""
-    h = F.md5(F.concat_ws(":", F.coalesce(page_id.cast("string"), F.lit("-")), F.lit(kind)).cast("binary"))
+def record_id(page: Column, kind: str) -> Column:
+    """A stable identifier, so that a task that runs again writes the same records.
+
+    page: a struct of ``page_id``, ``url``, ``digest`` and ``repeat``, which no two rows share.
+    """
+    h = F.md5(F.to_json(F.struct(page.alias("page"), F.lit(kind).alias("kind"))).cast("binary"))
     cut = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cut), F.lit(">"))
 
 
-def record(kind: str, own: Column, url: Column, media: str, block: Column, **headers: Column) -> Column:
+def record(kind: str, own: Column, url: Column, date: str, media: str, block: Column, **headers: Column) -> Column:
     """One record without its final break; headers that are null are left out."""
-    named = {"WARC-Type": F.lit(kind), "WARC-Record-ID": own, "WARC-Target-URI": url,
+    named = {"WARC-Type": F.lit(kind), "WARC-Record-ID": own, "WARC-Date": F.lit(date), "WARC-Target-URI": url,
              "Content-Type": F.lit(media), **{k.replace("_", "-"): v for k, v in headers.items()},
              "Content-Length": F.octet_length(block).cast("string")}
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in named.items()]
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(BREAK), block)
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, captured: dt.datetime = CAPTURED) -> None:
     """Write each page's capture to gzipped archives under ``path``, which must not exist.
 
     pages: ``page_id``, ``url``, ``html``; other columns are ignored.  A null html is empty.
+    Every row is a capture of its own, also where rows share a page_id, have none or repeat exactly.
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest page_id
-    is the response and the others revisit it.
+    is the response and the others revisit it; pages without page_id come last.
+    captured: the time (UTC) that all records state, as pages carry none.
     """
     own = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20").alias("url"),
                        F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
+    # how many rows there are of each page, so that equal ones can be numbered without sorting their payloads
+    counted = own.groupBy("page_id", "url", "digest").agg(F.count("*").cast("int").alias("copies"), F.first("html").alias("html"))
+    each = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("copies")))).withColumn(
+        "page", F.struct("page_id", "url", "digest", "repeat"))
+    order = F.struct(F.col("page_id").isNull(), "page_id", "url", F.lit(1))
     again = (own.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-             .agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies")).where("copies > 1")
+             .agg(F.min_by(F.struct("page_id", "url", "digest", F.lit(1).alias("repeat")), order).alias("first_page"),
+                  F.count("*").alias("rows")).where("rows > 1")
              .select(F.col("digest").alias("known"), "first_page"))
-    pages_known = own.join(again, F.col("digest") == F.col("known"), "left")
-    revisit = F.coalesce(F.col("first_page") != F.col("page_id"), F.lit(False))
-    me, url, page = record_id(F.col("page_id"), "response"), F.col("url"), F.col("page_id").cast("string")
+    pages_known = each.join(again, F.col("digest") == F.col("known"), "left")
+    revisit = F.col("first_page").isNotNull() & ~F.col("first_page").eqNullSafe(F.col("page"))
+    me, url, page = record_id(F.col("page"), "response"), F.col("url"), F.col("page_id").cast("string")
+    date = captured.strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BREAK)
     digest = F.concat(F.lit("sha1:"), F.col("digest"))
-    kept = F.when(revisit, record("revisit", me, url, "application/http; msgtype=response", http,
-                                  WARC_Refers_To=record_id(F.col("first_page"), "response"), WARC_Payload_Digest=digest)
-                  ).otherwise(record("response", me, url, "application/http; msgtype=response",
+    kept = F.when(revisit, record("revisit", me, url, date, "application/http; msgtype=response", http,
+                                  WARC_Profile=F.lit(SAME_PAYLOAD), WARC_Refers_To=record_id(F.col("first_page"), "response"),
+                                  WARC_Payload_Digest=digest)
+                  ).otherwise(record("response", me, url, date, "application/http; msgtype=response",
                                      F.concat(http, F.col("html")), WARC_Payload_Digest=digest))
-    request = record("request", record_id(F.col("page_id"), "request"), url, "application/http; msgtype=request",
+    request = record("request", record_id(F.col("page"), "request"), url, date, "application/http; msgtype=request",
                      F.concat(F.lit("GET "), url, F.lit(" HTTP/1.1" + BREAK)), WARC_Concurrent_To=me)
-    metadata = record("metadata", record_id(F.col("page_id"), "metadata"), url, "application/warc-fields",
+    metadata = record("metadata", record_id(F.col("page"), "metadata"), url, date, "application/warc-fields",
                       F.concat(F.lit("page-id: "), F.coalesce(page, F.lit("")), F.lit("\r\n")), WARC_Concurrent_To=me)
     (pages_known.select(F.explode(F.array(request, kept, metadata)).alias("value"))
      .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
@@ -133,7 +150,7 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     """Write ``pages`` to archives and list their captures as read back.
 
     A revisit has no payload of its own: its size and digest are those of the response it
-    refers to.  Rows that share a page_id are one capture.
+    refers to.  Every row of ``pages`` comes back as one row.
     """
     write_archives(pages, path)
     records = stored(read_records(pages.sparkSession, path).drop("payload"))
