@@ -68,11 +68,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, captured:
     counted = own.groupBy("page_id", "url", "digest").agg(F.count("*").cast("int").alias("copies"), F.first("html").alias("html"))
     each = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("copies")))).withColumn(
         "page", F.struct("page_id", "url", "digest", "repeat"))
-    order = F.struct(F.col("page_id").isNull(), "page_id", "url", F.lit(1))
     again = (own.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-             .agg(F.min_by(F.struct("page_id", "url", "digest", F.lit(1).alias("repeat")), order).alias("first_page"),
-                  F.count("*").alias("rows")).where("rows > 1")
-             .select(F.col("digest").alias("known"), "first_page"))
+             .agg(F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")).alias("first"), F.count("*").alias("rows"))
+             .where("rows > 1").select(F.col("digest").alias("known"), F.struct(
+                 "first.page_id", "first.url", "digest", F.lit(1).alias("repeat")).alias("first_page")))
     pages_known = each.join(again, F.col("digest") == F.col("known"), "left")
     revisit = F.col("first_page").isNotNull() & ~F.col("first_page").eqNullSafe(F.col("page"))
     me, url, page = record_id(F.col("page"), "response"), F.col("url"), F.col("page_id").cast("string")
