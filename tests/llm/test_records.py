@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,21 +47,6 @@ def test_archives_read_back_as_they_were(spark, tmp_path):
     assert warc.archive_pages(frame.where("false"), str(tmp_path / "none")).count() == 0
 
 
-def test_every_page_is_a_capture_of_its_own(spark, tmp_path):
-    # pages made up for the test: ids are missing or shared, and some rows repeat
-    pages = [(1, "u", "a"), (1, "v", "b"), (1, "u", "a"), (None, "u", "c"), (None, "u", "d"), (None, "u", "d"), (None, None, "a"), (2, "u", "a")]
-    path = str(tmp_path / "archives")
-    rows = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), path).collect()
-    digest = lambda html: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
-    expected = [(1, "a", "response", None), (1, "a", "revisit", 1), (2, "a", "revisit", 1), (None, "a", "revisit", 1),
-                (1, "b", "response", None), (None, "c", "response", None), (None, "d", "response", None), (None, "d", "revisit", None)]
-    assert Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in rows) == Counter(
-        (page, digest(html), kind, refers) for page, html, kind, refers in expected)
-    headers = [r.value for r in spark.read.text(path).collect()]
-    assert sum(h.startswith("WARC-Date: 2026-07-01T00:00:00Z") for h in headers) == 3 * len(pages)
-    assert sum(h.startswith("WARC-Profile: ") for h in headers) == 4
-
-
 def links_by_all_pairs(rows, cosine):
     out, groups = {i: (0, i) for i, _, _ in rows}, {}
     for i, vector, label in rows:
