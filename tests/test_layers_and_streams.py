@@ -5,9 +5,12 @@ import json
 import os
 import shutil
 import hashlib
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from curata.operators import medallion as M
@@ -15,7 +18,7 @@ from curata.operators.datasets import dataset_fingerprints
 from curata.plans import medallion as PM
 from curata.schemas import BRONZE, TABLES
 from curata.streaming import jobs as S
-from curata.streaming.run_state import add_to_ranges
+from curata.streaming.run_state import add_to_ranges, follow_status, judge_run_results, watch_silence
 from tests.rows import table
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -120,6 +123,12 @@ def test_status_stream_equals_batch_after_restarts(spark, tmp_path, data_dirs):
     assert sorted(streamed.collect()) == sorted(current_status(events).select(*streamed.columns).collect())
 
 
+def test_workers_follow_runs_without_this_package(tmp_path):
+    load = "import sys; from pyspark import cloudpickle; cloudpickle.load(sys.stdin.buffer)"
+    for task in (follow_status, watch_silence(1, None), judge_run_results(1)):
+        subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(task), cwd=tmp_path, check=True)
+
+
 def test_seen_numbers_are_kept_as_ranges():
     assert add_to_ranges([], [3, 1, 2, 2]) == [(1, 3)]
     assert add_to_ranges([(1, 3), (7, 9)], [5, 12]) == [(1, 3), (5, 5), (7, 9), (12, 12)]
