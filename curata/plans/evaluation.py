@@ -54,21 +54,20 @@ def _run_datasets(t: Tables) -> DataFrame:
     return E.run_datasets(t.runs, t.datasets, t.snapshots)
 
 
-def _run_samples(t: Tables) -> DataFrame:
-    return E.run_samples(t.runs, t.datasets, t.snapshots, _samples(t))
-
-
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One generated answer per evaluation sample of each finetune run."""
     t = Tables(spark, data_dir)
-    return E.generate_answers(_run_samples(t), _samples(t))
+    return E.per_run(E.generate_answers(_run_datasets(t), _samples(t)))
 
 
 def substitute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per evaluated run and sample: the answer that is scored, the dataset's kept aside for finetune runs."""
+    """Per evaluated run and sample: the answer that is scored, the dataset's kept aside for finetune runs.
+
+    Runs that evaluate the same answers share their rows: see ``with_same_runs`` and ``per_run``.
+    """
     t = Tables(spark, data_dir)
-    rs, samples = _run_samples(t), _samples(t)
-    return E.substitute_answers(rs, E.generate_answers(rs, samples), samples)
+    run_ds, samples = _run_datasets(t), _samples(t)
+    return E.substitute_answers(run_ds, E.generate_answers(run_ds, samples), samples)
 
 
 def _judged(t: Tables) -> DataFrame:
@@ -147,7 +146,7 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per generated sample: question, model answer, ground truth and sanitised recorded scores."""
     t = Tables(spark, data_dir)
     samples = _samples(t)
-    return E.inference_table(samples, E.generate_answers(_run_samples(t), samples), t.sample_scores)
+    return E.inference_table(samples, E.per_run(E.generate_answers(_run_datasets(t), samples)), t.sample_scores)
 
 
 def run_inference_export(spark: SparkSession, data_dir: str, path: str) -> None:
