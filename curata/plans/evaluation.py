@@ -146,7 +146,7 @@ def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per generated sample: question, model answer, ground truth and sanitised recorded scores."""
     t = Tables(spark, data_dir)
     samples = _samples(t)
-    return E.inference_table(samples, E.per_run(E.generate_answers(_run_datasets(t), samples)), t.sample_scores)
+    return E.inference_table(samples, E.generate_answers(_run_datasets(t), samples), t.sample_scores)
 
 
 def run_inference_export(spark: SparkSession, data_dir: str, path: str) -> None:
