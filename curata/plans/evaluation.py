@@ -71,12 +71,12 @@ def substitute_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(t: Tables) -> DataFrame:
-    """Per evaluated run and sample, the four default-judge scores."""
+    """Per evaluated run and sample, the four default-judge scores; runs with the same answers share their rows."""
     return E.judged_run_samples(_run_datasets(t), _samples(t))
 
 
 def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    return _judged(Tables(spark, data_dir)).select("run_id", "sample_id", metric)
+    return _judged(Tables(spark, data_dir)).select("run_id", "same_as", "sample_id", metric)
 
 
 def faithfulness(spark: SparkSession, data_dir: str) -> DataFrame:
