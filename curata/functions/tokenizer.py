@@ -6,6 +6,7 @@ import os
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: The vocabulary used unless another file is named, and the id that ends a text in it.
 VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", 50_256
+#: Characters that a task encodes at once; what the tokenizer notes about each id takes far more memory than the text.
+CHARACTERS = 1 << 18
 
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Column | str], Column]:
@@ -32,9 +35,11 @@ def load_encoder(spark: SparkSession, path: str | None = None) -> Callable[[Colu
         tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for texts in batches:
-            found = tokenizer.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-            yield pd.Series([None if missing else one.ids for one, missing in zip(found, texts.isna())], dtype=object)
+        for batch in batches:
+            for _, texts in batch.groupby(batch.str.len().fillna(0).cumsum().to_numpy() // CHARACTERS):
+                found = tokenizer.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
+                yield pd.Series([None if missing else np.array(one.ids, np.int32)
+                                 for one, missing in zip(found, texts.isna())], dtype=object)
 
     return F.pandas_udf(encode, "array<int>")
 

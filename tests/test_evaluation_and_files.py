@@ -5,10 +5,11 @@ import math
 import os
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from curata.functions.tokenizer import load_encoder
+from curata.functions.tokenizer import CHARACTERS, load_encoder
 from curata.operators.evaluation import with_relevancy
 from curata.sources import artifacts
 from curata.sources.layers import read_jsonl, read_lines, scan_artifacts
@@ -54,6 +55,13 @@ def test_ids_decode_to_the_text(spark):
     assert {r.text: r.ids for r in rows if not r.text} == {"": [], None: None}
 
 
+def test_long_batches_are_encoded_in_parts(spark):
+    texts = pd.Series(["what is it? " * 1_000] * 99 + [None])
+    parts = list(load_encoder(spark).func(iter([texts])))
+    assert sum(map(len, parts)) == 100 and max(map(len, parts)) * len(texts[0]) < 2 * CHARACTERS
+    assert parts[-1].iloc[-1] is None and {ids.dtype.name for part in parts for ids in part if ids is not None} == {"int32"}
+
+
 def test_model_files_are_hashed_in_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(artifacts, "BLOCK", 1_000)
     files = {"a.bin": b"x" * 5_500, "deep/er/_b.safetensors": b"", "deep/.c.json": b"{}", "notes.txt": b"no"}
