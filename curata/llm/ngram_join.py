@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.llm.frames import connected_components, stored
+from curata.llm.frames import connected_components, likely_among, stored
 
 #: n-grams that one side of a tile holds at most, as far as its hashes spread evenly.
 TILE_GRAMS = 400_000
@@ -306,7 +306,7 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # one text of each set stands for all
     members = near.select(F.col("node").alias("set_id"), F.col("component").alias("near")).join(first, "set_id")
     tiles = stored(tile_members(members, percent).select("row_key", "tile", "set_id", "copies", "side"))
-    texts = own.join(tiles, "row_key").select("tile", "set_id", "copies", "side", "text")
+    texts = likely_among(own, tiles, "row_key").join(tiles, "row_key").select("tile", "set_id", "copies", "side", "text")
     links = stored(texts.repartition("tile").sortWithinPartitions("tile").mapInPandas(
         tile_links(n, percent), "a long, b long, links long"))
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))

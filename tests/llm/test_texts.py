@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curata.llm import bpe, hilbert_shards, license_scan, ngram_join, packing, quality_votes, toxicity
+from curata.llm import bpe, frames, hilbert_shards, license_scan, ngram_join, packing, quality_votes, toxicity
 
 ODD_TEXTS = [None, "", " \n\t", "a", "a " * 5000, "x y b\n\nb\nb\r\nb", "a b c d e f g h a b c d e f g h", "É 🎉 ß"]
 
@@ -100,6 +100,13 @@ def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     assert set(map(tuple, ngram_join.join_similar(docs, 2, 80).collect())) == similar_by_all_pairs(rows, 2, 80)
 
 
+def test_rows_are_dropped_before_a_join_that_needs_few(spark):
+    rows = spark.range(-5_000, 5_000).selectExpr("id as key", "repeat('x', 9) as text")
+    kept = {r.key for r in frames.likely_among(rows, spark.range(0, 5_000, 50).selectExpr("id as key"), "key").collect()}
+    assert kept >= set(range(0, 5_000, 50))
+    assert len(kept) < 110
+
+
 def test_linked_sets_share_more_parts_than_they_leave_out():
     chance = np.random.default_rng(3)
     linked = 0
