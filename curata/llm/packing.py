@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     Repeated rows are packed as often as they occur; no rows give no rows.
     """
     definition = load_definition(docs.sparkSession, tokenizer_path)
-    return pack(stored(cut_into_pieces(docs, definition, capacity)), capacity)
+    return pack(stored(cut_into_pieces(docs, definition, capacity), "zstd"), capacity)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     most the capacity; ``pieces`` tells in order which part of which document stands where.
     """
     place = ["offset", "length", "doc_id", "piece", "start"]
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*place, "ids"))).alias("parts"))
+    # once stored, the shuffle that ranked the pieces leaves the disk before the next one fills it
+    parts = stored(packed, "zstd").groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*place, "ids"))).alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda before, part: F.concat(before, part["ids"]))
     return parts.select("sequence_id", ids.alias("ids"), F.transform("parts", lambda part: F.struct(
         *[part[c].alias(c) for c in place])).alias("pieces")).select(

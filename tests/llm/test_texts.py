@@ -190,6 +190,14 @@ def test_packed_sequences_hold_every_token(spark):
     assert whole == {1: [ids["a b " * 3000]], 2: [ids[None]], 3: [ids["x y z"]] * 2, None: [ids["b"]]}
 
 
+def test_sequences_are_joined_from_stored_pieces(spark):
+    """The shuffle that ranks the pieces must not be on disk together with the one that joins them."""
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(5)], "doc_id long, text string")
+    sequences = packing.join_sequences(packing.pack_documents(docs))
+    assert "Window" not in sequences._jdf.queryExecution().optimizedPlan().toString()
+    assert sequences.selectExpr("sum(size(pieces))").first()[0] == 5
+
+
 def test_packing_plan_covers_every_piece_once():
     counts = {7: 1000, 5: 333, 3: 10, 10: 4, 1: 2}
     places = collections.Counter()
